@@ -10,7 +10,8 @@ locally; a small per-bucket tails table, windowed per key, carries the running
 count and the last values into the next bucket.
 
 Identical rows are interchangeable in the order, so the tie-breaker does not
-change the multiset of results.
+change the multiset of results. The bucketed rows are checkpointed (eagerly)
+into ``spark.checkpoint.dir``, so calling this operator runs one job.
 """
 
 from __future__ import annotations
@@ -80,6 +81,11 @@ def ordered_positions(
     with_local = ranged.withColumn(_RN, F.row_number().over(local))
     for i in range(1, n_lags + 1):
         with_local = with_local.withColumn(_local_lag(i), F.lag(value, i).over(local))
+    # Pin the bucket assignment: range bounds come from sampling, and a second
+    # evaluation (the tails branch, a retried stage) must see the same buckets.
+    # A reliable checkpoint in the shared folder fixes them once, keeps the
+    # hash partitioning for the join below and cuts the lineage.
+    with_local = with_local.checkpoint(eager=True)
 
     # Per bucket: its row count and its last n_lags values, newest first.
     tail_aggs = [F.count(F.lit(1)).alias(_CNT)]
