@@ -231,3 +231,112 @@ def file_audit(tables_dir):
             lag = int(micros / 1_000_000)
         result.append((r["file_name"], modified, status, n, nulls, t, lag))
     return result
+
+
+# ---------------------------------------------------------------- backfill and refresh
+
+
+def _noon(day):
+    if not isinstance(day, str) or not DAY.fullmatch(day):
+        return None
+    try:
+        d = dt.date.fromisoformat(day)
+    except ValueError:
+        return None
+    return dt.datetime(d.year, d.month, d.day, 12, 0, 0)
+
+
+def range_rows(tables_dir):
+    rows, cols = table(tables_dir, "range_responses")
+    out = []
+    for row in rows:
+        r = dict(zip(cols, row))
+        if r["status"] != 200:
+            continue
+        body = json_object(r["body"])
+        if body is None:
+            continue
+        rates = body.get("rates") or {}
+        if not all(isinstance(day, dict) and all(is_number(v) for v in day.values()) for day in rates.values()):
+            continue
+        base = as_text(body.get("base"))
+        base = base if base is not None else r["base"]
+        for day, quotes in rates.items():
+            for currency, v in quotes.items():
+                out.append((r["request_id"], base, currency, number(v), day, _noon(day)))
+    return out
+
+
+def backfill_runs(tables_dir):
+    rows, cols = table(tables_dir, "range_responses")
+    requests = {r[0]: dict(zip(cols, r)) for r in rows}
+    per_run = {k: [] for k in requests}
+    for request_id, base, currency, rate, day, t in range_rows(tables_dir):
+        q = requests[request_id]
+        if base != q["base"] or currency not in q["targets"].split(","):
+            continue
+        try:
+            d = dt.date.fromisoformat(day)
+        except ValueError:
+            continue
+        if dt.date.fromisoformat(q["start_date"]) <= d <= dt.date.fromisoformat(q["end_date"]):
+            per_run[request_id].append((base, currency, rate, day, t))
+    return requests, per_run
+
+
+def backfill_summary(tables_dir):
+    requests, per_run = backfill_runs(tables_dir)
+    out = []
+    for request_id, q in requests.items():
+        rows = per_run[request_id]
+        days = (dt.date.fromisoformat(q["end_date"]) - dt.date.fromisoformat(q["start_date"])).days
+        out.append((request_id, q["base"], len(rows), len({r[3] for r in rows}), days, days < 3 or days > 90, len(rows) > 0))
+    return out
+
+
+def backfill_result(tables_dir):
+    requests, per_run = backfill_runs(tables_dir)
+    order = sorted(requests, key=lambda k: (utc(requests[k]["fetched_at"]), k))
+    final = []
+    for request_id in order:
+        if per_run[request_id]:
+            final = per_run[request_id]
+    return final
+
+
+def refresh_runs(tables_dir):
+    rows, cols = table(tables_dir, "landed_responses")
+    runs = []
+    for row in set(rows):
+        r = dict(zip(cols, row))
+        if r["provider"] != "frankfurter" or r["base"] != "USD":
+            continue
+        t = utc(r["fetched_at"])
+        body = json_object(r["body"]) if r["status"] == 200 else None
+        out = []
+        if body is not None:
+            rates = body.get("rates") or {}
+            if all(is_number(v) for v in rates.values()):
+                base = as_text(body.get("base"))
+                for currency, v in rates.items():
+                    if currency in ("EUR", "JPY", "IDR"):
+                        out.append((base if base is not None else "USD", currency, number(v), as_text(body.get("date")), t))
+        key = (t, sortable(r["poll_id"]), sortable(r["status"]), sortable(r["body"]))
+        runs.append((t.strftime("%Y%m%d_%H%M%S"), key, out))
+    return runs
+
+
+def refresh_rows(tables_dir):
+    winners = {}
+    for load_id, key, out in refresh_runs(tables_dir):
+        if load_id not in winners or key > winners[load_id][0]:
+            winners[load_id] = (key, out)
+    return [(load_id, *row) for load_id, (_k, out) in winners.items() for row in out]
+
+
+def refresh_snapshot(tables_dir):
+    yielding = [(key, out) for _l, key, out in refresh_runs(tables_dir) if out]
+    if not yielding:
+        return []
+    _key, out = max(yielding, key=lambda x: x[0])
+    return [(*row, row[4]) for row in out]
