@@ -6,7 +6,7 @@ checkpoint, as the collector's files arrive:
 * the history query appends one row per quoted currency to a Parquet file
   sink, whose commit log makes readers see only committed files;
 * the snapshot query replaces the latest-rates table with every non-empty
-  micro-batch and logs each batch's row count.
+  micro-batch and logs each file's row count under its batch number.
 
 Files are read whole (one file is one envelope) and parsed with the declared
 envelope schema by the same transform the batch path uses, so a batch run over
@@ -18,7 +18,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from fxlake import schemas
 from fxlake.operators.envelopes import envelope_rows, newest_rows
 from fxlake.schemas import HISTORY_COLUMNS
+from fxlake.sources import fs
 from fxlake.sources.tables import tolerant_scan
 
 log = logging.getLogger(__name__)
@@ -53,10 +54,18 @@ class StreamStore:
     def batch_counts(self) -> str:
         return f"{self.root}/batch_counts"
 
+    @property
+    def cursor(self) -> str:
+        return f"{self.root}/stream_cursor"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
 
+# Files admitted up to and including each micro-batch of the snapshot query.
+CURSOR = StructType([StructField("micro_batch", LongType()), StructField("files_end", LongType())])
+
+
 def envelope_file_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
@@ -97,35 +106,67 @@ def start_history_ingest(
     return _trigger(writer, available_now, interval).start()
 
 
+def _files_before(spark: SparkSession, store: StreamStore, micro_batch: int) -> int:
+    """Files admitted by all earlier micro-batches, from the cursor the previous batch wrote."""
+    if micro_batch == 0 or not fs.has_data_files(spark, store.cursor):
+        return 0
+    previous = (
+        spark.read.schema(CURSOR)
+        .parquet(store.cursor)
+        .where(F.col("micro_batch") == micro_batch - 1)
+        .select("files_end")
+        .first()
+    )
+    if previous is None:
+        raise RuntimeError(f"stream cursor lacks micro-batch {micro_batch - 1}")
+    return int(previous["files_end"])
+
+
 def snapshot_writer(store: StreamStore):
     """The ``foreachBatch`` handler of the snapshot query.
 
-    A batch without rows leaves the snapshot alone. Otherwise the batch's rows
-    at its newest time replace the snapshot, with ``batch_id`` a copy of that
-    time, and the batch's row count per file is logged under its batch number.
-    Replaying a batch rewrites the same snapshot and the same count partition.
+    Files are numbered in arrival order (``modified_at``, then name) across
+    micro-batches; that number is the file's batch number when one file is
+    admitted per batch, and stays the same with more files per batch. The
+    last file of the batch that yields rows replaces the snapshot with its
+    rows at its newest time (``batch_id`` copies that time); a batch without
+    rows leaves the snapshot alone. Each yielding file's row count is logged
+    under its number. Replaying a micro-batch rewrites the same partitions.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def write_batch(files: DataFrame, micro_batch: int) -> None:
+        spark = files.sparkSession
+        offset = _files_before(spark, store, micro_batch)
+        arrival = Window.orderBy(F.col("modified_at").asc_nulls_first(), F.col("file_name"))
+        numbered = files.withColumn("file_number", F.row_number().over(arrival) + F.lit(offset - 1)).persist()
         try:
-            rows = batch.count()
-            if rows == 0:
-                return
+            admitted = numbered.count()
+            rows = envelope_rows(numbered, keep=("file_name", "file_number"))
+            counts = rows.groupBy("file_number", "file_name").agg(F.count(F.lit(1)).alias("rows")).persist()
+            last = counts.agg(F.max("file_number")).first()[0]
+            if last is not None:
+                (
+                    counts.withColumn("micro_batch", F.lit(micro_batch).cast("long"))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("micro_batch")
+                    .parquet(store.batch_counts)
+                )
+                chosen = rows.where(F.col("file_number") == F.lit(last)).select(*HISTORY_COLUMNS)
+                snapshot = newest_rows(chosen).withColumn("batch_id", F.col("ingestion_time"))
+                snapshot.write.mode("overwrite").parquet(store.latest)
+                for r in counts.orderBy("file_number").toLocalIterator():
+                    log.info("batch %d (%s): %d rows", r.file_number, r.file_name, r.rows)
+            counts.unpersist()
             (
-                batch.groupBy("file_name")
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                spark.createDataFrame([(micro_batch, offset + admitted)], CURSOR)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(store.batch_counts)
+                .partitionBy("micro_batch")
+                .parquet(store.cursor)
             )
-            snapshot = newest_rows(batch.select(*HISTORY_COLUMNS)).withColumn("batch_id", F.col("ingestion_time"))
-            snapshot.write.mode("overwrite").parquet(store.latest)
-            log.info("batch %d: latest snapshot updated from %d rows", batch_id, rows)
         finally:
-            batch.unpersist()
+            numbered.unpersist()
 
     return write_batch
 
@@ -133,9 +174,8 @@ def snapshot_writer(store: StreamStore):
 def start_latest_snapshot(
     files: DataFrame, store: StreamStore, available_now: bool = False, interval: str = TRIGGER_INTERVAL
 ) -> StreamingQuery:
-    rows = envelope_rows(files, keep=("file_name",))
     writer = (
-        rows.writeStream.foreachBatch(snapshot_writer(store))
+        files.writeStream.foreachBatch(snapshot_writer(store))
         .option("checkpointLocation", store.checkpoint("latest"))
         .queryName("envelope_latest")
     )
@@ -184,9 +224,16 @@ def read_latest(spark: SparkSession, store: StreamStore) -> DataFrame:
 
 
 BATCH_COUNTS = StructType(
-    [StructField("file_name", StringType()), StructField("rows", LongType()), StructField("batch_id", LongType())]
+    [
+        StructField("file_number", LongType()),
+        StructField("file_name", StringType()),
+        StructField("rows", LongType()),
+        StructField("micro_batch", LongType()),
+    ]
 )
 
 
 def read_batch_counts(spark: SparkSession, store: StreamStore) -> DataFrame:
-    return tolerant_scan(spark, store.batch_counts, BATCH_COUNTS).select("batch_id", "file_name", "rows")
+    """Row counts per yielding file, under the file's batch number in one-file-per-batch terms."""
+    counts = tolerant_scan(spark, store.batch_counts, BATCH_COUNTS)
+    return counts.select(F.col("file_number").alias("batch_id"), "file_name", "rows")
