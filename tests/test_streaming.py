@@ -97,3 +97,45 @@ def test_one_file_per_trigger_matches_larger_batches(spark, scratch_dir):
     many = stream.run_envelope_ingest(spark, landing, os.path.join(scratch_dir, "many"), max_files_per_trigger=5)
     for read in (stream.read_stream_history, stream.read_latest, stream.read_batch_counts):
         assert spark_rows(read(spark, one)) == spark_rows(read(spark, many))
+
+
+def _split_responses(spark, tables, folder, pieces):
+    """Land the response table as several Parquet files in arrival (fetched_at) order."""
+    rows = spark.read.parquet(f"{tables}/landed_responses.parquet")
+    ordered = rows.repartitionByRange(pieces, "fetched_at", "poll_id", "currency").sortWithinPartitions("fetched_at")
+    ordered.write.parquet(folder)
+    for i, name in enumerate(sorted(n for n in os.listdir(folder) if n.startswith("part-"))):
+        os.utime(os.path.join(folder, name), (T0 + i, T0 + i))
+
+
+@pytest.mark.parametrize("per_trigger", [1, 3])
+def test_normalizer_equals_batch(spark, small_tables, scratch_dir, per_trigger):
+    from fxlake.streaming import responses as norm
+
+    folder = os.path.join(scratch_dir, "responses")
+    _split_responses(spark, small_tables, folder, 6)
+    store = norm.run_normalizer(spark, folder, os.path.join(scratch_dir, "norm"), max_files_per_trigger=per_trigger)
+    got = norm.read_envelopes(spark, store)
+    assert got.groupBy("poll_id").count().where("count > 1").count() == 0
+    assert spark_rows(got) == spark_rows(ingest.envelope_landing(spark, small_tables))
+    assert norm.read_late_rows(spark, store).count() == 0
+
+
+def test_normalizer_resumes_without_repeating(spark, small_tables, scratch_dir):
+    from fxlake.streaming import responses as norm
+
+    folder = os.path.join(scratch_dir, "responses")
+    _split_responses(spark, small_tables, folder, 4)
+    parts = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
+    hidden = os.path.join(scratch_dir, "later")
+    os.makedirs(hidden)
+    for name in parts[2:]:
+        os.rename(os.path.join(folder, name), os.path.join(hidden, name))
+    root = os.path.join(scratch_dir, "norm")
+    query = norm.start_normalizer(spark, folder, root, available_now=True)
+    query.awaitTermination()
+    for name in parts[2:]:
+        os.rename(os.path.join(hidden, name), os.path.join(folder, name))
+    store = norm.run_normalizer(spark, folder, root)
+    got = norm.read_envelopes(spark, store)
+    assert spark_rows(got) == spark_rows(ingest.envelope_landing(spark, small_tables))
