@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxlake.session import ensure_checkpoint_dir
+
 _TIE = "_ord_tie"
 _BUCKET = "_ord_bucket"
 _RN = "_ord_rn"
@@ -85,6 +87,7 @@ def ordered_positions(
     # evaluation (the tails branch, a retried stage) must see the same buckets.
     # A reliable checkpoint in the shared folder fixes them once, keeps the
     # hash partitioning for the join below and cuts the lineage.
+    ensure_checkpoint_dir(df.sparkSession)
     with_local = with_local.checkpoint(eager=True)
 
     # Per bucket: its row count and its last n_lags values, newest first.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,26 @@ def shared_dir(spark: SparkSession) -> str:
     return checkpoint_dir.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the session's checkpoint folder, setting one only where it is unset.
+
+    On a cluster the folder must be shared storage named by
+    ``spark.checkpoint.dir``; a missing setting is an error there. A local
+    session without one (tests, a laptop) gets a fresh temporary folder.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return shared_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fxlake-checkpoints-"))
+    else:
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+    return shared_dir(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared folder for one run."""
     return f"{shared_dir(spark)}/fxlake-{label}-{uuid.uuid4().hex[:12]}"
