@@ -33,6 +33,9 @@ REFRESH_TARGETS = ("EUR", "JPY", "IDR")
 MIN_RANGE_DAYS = 3
 MAX_RANGE_DAYS = 90
 
+# Days a backfill reaches back from its as-of day by default.
+DAYS_BACK = 90
+
 
 def range_response_rows(ranges: DataFrame) -> DataFrame:
     """Daily history rows of every readable date-range answer, tagged with its request.
@@ -83,6 +86,30 @@ def backfill_rows(ranges: DataFrame) -> DataFrame:
     return kept.select("request_id", *HISTORY_COLUMNS)
 
 
+def range_warning(days_back: int) -> str | None:
+    """Why a backfill length is unusual, or None: below 3 days leaves too few rows
+    for two lags, above 90 days is a long request."""
+    if days_back < MIN_RANGE_DAYS:
+        return f"{days_back} days back is short; lag features need at least {MIN_RANGE_DAYS}"
+    if days_back > MAX_RANGE_DAYS:
+        return f"{days_back} days back is more than {MAX_RANGE_DAYS}; the load will be large"
+    return None
+
+
+def backfill_window(rows: DataFrame, as_of=None, days_back: int = DAYS_BACK) -> DataFrame:
+    """Daily rows from ``as_of`` minus ``days_back`` days to ``as_of``, both included.
+
+    ``as_of`` is a date or ``yyyy-MM-dd`` text; by default today's UTC date.
+    Unusual lengths are reported and the rows kept.
+    """
+    warning = range_warning(days_back)
+    if warning:
+        print(f"[backfill] warning: {warning}")
+    end = F.current_date() if as_of is None else F.to_date(F.lit(str(as_of)))
+    day = F.try_to_date(F.col("event_date"), "yyyy-MM-dd")
+    return rows.where(day.between(F.date_sub(end, days_back), end))
+
+
 def backfill_summary(ranges: DataFrame) -> DataFrame:
     """Per run: rows and distinct days loaded, the range length and its warning flag."""
     counts = backfill_rows(ranges).groupBy("request_id").agg(

@@ -188,7 +188,9 @@ FROM model m LEFT JOIN errors e ON e.currency = m.currency
 )
 
 
-def run_training(spark: SparkSession, history_df: DataFrame, store: HistoryStore) -> float | None:
+def run_training(
+    spark: SparkSession, history_df: DataFrame, store: HistoryStore, split: str = "hash", seed: int = 42
+) -> float | None:
     """Retrain from all history; publish the model and the held-out predictions.
 
     Below the feature-row threshold nothing is trained and earlier outputs
@@ -196,20 +198,26 @@ def run_training(spark: SparkSession, history_df: DataFrame, store: HistoryStore
     training rows of the hash split, saved over the previous model, and the
     held-out rows with their predictions replace the predictions table.
     Returns the held-out RMSE (None when skipped or nothing is held out).
+
+    ``split="random"`` holds out 20 percent with ``randomSplit`` and ``seed``
+    instead; that split depends on how the rows are partitioned.
     """
     features = feat.lag_features(history_df)
     gate = feat.training_gate(features).first()
     if not gate["passes"]:
         print(f"[training] skipped: {gate['feature_rows']} feature rows, need {gate['min_rows']}")
         return None
-    assembled = VectorAssembler(inputCols=["rate_lag1", "rate_lag2"], outputCol="features").transform(
-        feat.with_split(features)
-    )
-    model = LinearRegression(featuresCol="features", labelCol="rate", solver="normal").fit(
-        assembled.where(~F.col("held_out"))
-    )
+    assembled = VectorAssembler(inputCols=["rate_lag1", "rate_lag2"], outputCol="features").transform(features)
+    if split == "hash":
+        tagged = feat.with_split(assembled)
+        train, test = tagged.where(~F.col("held_out")), tagged.where(F.col("held_out"))
+    elif split == "random":
+        train, test = assembled.randomSplit([0.8, 0.2], seed=seed)
+    else:
+        raise ValueError(f"unknown split: {split}")
+    model = LinearRegression(featuresCol="features", labelCol="rate", solver="normal").fit(train)
     model.write().overwrite().save(store.model)
-    predictions = model.transform(assembled.where(F.col("held_out"))).select(
+    predictions = model.transform(test).select(
         *[F.col(f.name).cast(f.dataType) for f in schemas.PREDICTIONS.fields]
     )
     predictions.write.mode("overwrite").parquet(store.predictions)

@@ -101,3 +101,14 @@ def test_missing_store_fails_strict_and_is_empty_otherwise(spark, scratch_dir):
     with pytest.raises(FileNotFoundError):
         read_history(spark, store)
     assert read_history(spark, store, strict=False).count() == 0
+
+
+def test_backfill_window_includes_both_ends(spark):
+    rows = spark.createDataFrame(
+        [("USD", "EUR", 1.0, d, None) for d in ["2024-01-26", "2024-01-27", "2024-01-30", "2024-01-31", "bad"]],
+        schemas.HISTORY,
+    )
+    kept = sorted(r.event_date for r in loads.backfill_window(rows, "2024-01-30", 3).collect())
+    assert kept == ["2024-01-27", "2024-01-30"]
+    assert loads.range_warning(2) is not None and loads.range_warning(91) is not None
+    assert loads.range_warning(90) is None

@@ -107,3 +107,11 @@ def test_training_job_publishes_model_and_predictions(spark, small_tables, scrat
 def test_training_skips_and_keeps_earlier_outputs(spark, scratch_dir):
     store = HistoryStore(scratch_dir)
     assert tr.run_training(spark, _exact_history(spark, drop_one=True), store) is None
+
+
+def test_random_split_option(spark, small_tables, scratch_dir):
+    store = HistoryStore(scratch_dir)
+    rmse = tr.run_training(spark, tr.history(spark, small_tables), store, split="random")
+    assert rmse is not None and rmse > 0
+    with pytest.raises(ValueError):
+        tr.run_training(spark, tr.history(spark, small_tables), store, split="other")
