@@ -37,12 +37,12 @@ MAX_RANGE_DAYS = 90
 DAYS_BACK = 90
 
 
-def range_response_rows(ranges: DataFrame) -> DataFrame:
-    """Daily history rows of every readable date-range answer, tagged with its request.
+def _range_rows(ranges: DataFrame, keep=()) -> DataFrame:
+    """Daily rows of every counting answer, carrying ``keep`` columns of its request.
 
-    An answer counts when its status is 200, its body is one JSON object and
-    every rate in it is a number or decimal text. Days and codes outside the
-    request are kept here; ``backfill_rows`` applies the request's limits.
+    Request columns ride along through the explode, so no row is joined back
+    to its request: one very large answer stays a map-side explode instead of
+    one hot join key.
     """
     parsed = ranges.withColumn("b", parse_json_object(F.col("body"), RANGE_BODY))
     rates = F.col("b.rates")
@@ -53,12 +53,14 @@ def range_response_rows(ranges: DataFrame) -> DataFrame:
     counting = parsed.where((F.col("status") == 200) & is_json_object(F.col("b")) & all_numbers)
     days = counting.select(
         "request_id",
+        *keep,
         F.coalesce(variant_text(F.col("b.base")), F.col("base")).alias("base"),
         F.explode(rates).alias("event_date", "quotes"),
     )
-    rows = days.select("request_id", "base", "event_date", F.explode("quotes").alias("currency", "v"))
+    rows = days.select("request_id", *keep, "base", "event_date", F.explode("quotes").alias("currency", "v"))
     return rows.select(
         "request_id",
+        *keep,
         "base",
         "currency",
         variant_number(F.col("v")).alias("rate"),
@@ -67,23 +69,37 @@ def range_response_rows(ranges: DataFrame) -> DataFrame:
     )
 
 
-def backfill_rows(ranges: DataFrame) -> DataFrame:
+def range_response_rows(ranges: DataFrame) -> DataFrame:
+    """Daily history rows of every readable date-range answer, tagged with its request.
+
+    An answer counts when its status is 200, its body is one JSON object and
+    every rate in it is a number or decimal text. Days and codes outside the
+    request are kept here; ``backfill_rows`` applies the request's limits.
+    """
+    return _range_rows(ranges)
+
+
+def backfill_rows(ranges: DataFrame, keep=()) -> DataFrame:
     """Rows each backfill run loads: its base, its targets and its date range (inclusive)."""
     requests = ranges.select(
         "request_id",
+        "body",
+        "status",
+        *keep,
+        F.col("base"),
         F.col("base").alias("_asked_base"),
         F.split(F.col("targets"), ",").alias("_targets"),
         F.try_to_date(F.col("start_date"), "yyyy-MM-dd").alias("_start"),
         F.try_to_date(F.col("end_date"), "yyyy-MM-dd").alias("_end"),
     )
-    rows = range_response_rows(ranges).join(requests, "request_id")
+    rows = _range_rows(requests, keep=[*keep, "_asked_base", "_targets", "_start", "_end"])
     day = F.try_to_date(F.col("event_date"), "yyyy-MM-dd")
     kept = rows.where(
         (F.col("base") == F.col("_asked_base"))
         & F.array_contains(F.col("_targets"), F.col("currency"))
         & day.between(F.col("_start"), F.col("_end"))
     )
-    return kept.select("request_id", *HISTORY_COLUMNS)
+    return kept.select("request_id", *keep, *HISTORY_COLUMNS)
 
 
 def range_warning(days_back: int) -> str | None:
@@ -131,10 +147,13 @@ def backfill_summary(ranges: DataFrame) -> DataFrame:
 
 def last_loaded_run(ranges: DataFrame) -> DataFrame:
     """The backfill after every run: the rows of the last run (by ``fetched_at``,
-    then request) that loaded anything. Runs without rows change nothing."""
-    loaded = backfill_rows(ranges).select("request_id").distinct()
-    runs = ranges.select("request_id", "fetched_at").join(loaded, "request_id")
-    last = runs.select(F.max_by("request_id", F.struct("fetched_at", "request_id"))).scalar()
+    then request) that loaded anything. Runs without rows change nothing.
+
+    The winning run is an aggregate over the loaded rows, used as a scalar
+    subquery; no rows are joined or collected.
+    """
+    loaded = backfill_rows(ranges, keep=["fetched_at"])
+    last = loaded.select(F.max_by("request_id", F.struct("fetched_at", "request_id"))).scalar()
     return backfill_rows(ranges).where(F.col("request_id") == last).select(*HISTORY_COLUMNS)
 
 
@@ -185,9 +204,10 @@ def refresh_rows(responses: DataFrame, **options) -> DataFrame:
     """History rows kept after every refresh: per load name, only the latest run
     counts, even when it yields nothing."""
     runs = refresh_runs(responses, **options)
-    winners = runs.groupBy("load_id").agg(F.max("run_key").alias("run_key"))
-    kept = runs.join(winners, ["load_id", "run_key"], "left_semi")
-    return _run_rows(kept)
+    winners = runs.groupBy("load_id").agg(
+        F.max_by(F.struct("run_base", "run_date", "run_time", "entries"), "run_key").alias("w")
+    )
+    return _run_rows(winners.select("load_id", "w.*"))
 
 
 def refresh_snapshot(responses: DataFrame, **options) -> DataFrame:
