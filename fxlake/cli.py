@@ -2,7 +2,8 @@
 
 ::
 
-    fxlake.cli land      --tables DIR --store ROOT     responses -> envelope files
+    fxlake.cli land      --tables DIR --store ROOT     responses -> envelope files (+ rejected pairs)
+    fxlake.cli audit     --tables DIR --store ROOT     envelope files -> audit + quarantine list
     fxlake.cli stream    --store ROOT [--available-now] envelope files -> history + latest
     fxlake.cli normalize --responses DIR --store ROOT  response files -> envelopes, as a stream
     fxlake.cli backfill  --tables DIR --store ROOT     range answers -> history/backfill
@@ -28,7 +29,7 @@ from fxlake.streaming import responses as response_stream
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fxlake")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("land", "backfill", "refresh"):
+    for name in ("land", "audit", "backfill", "refresh"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder of landed tables")
         p.add_argument("--store", required=True, help="store root")
@@ -53,8 +54,15 @@ def main(argv=None) -> None:
     spark = build_session(f"fxlake-{args.job}")
     store = HistoryStore(args.store)
     if args.job == "land":
-        files, size = ingest.envelope_landing_job(spark, args.tables, store.landing)
+        files, size = ingest.envelope_landing_job(
+            spark, args.tables, store.landing, rejects_dir=f"{args.store}/pair_rejects"
+        )
         print(f"[land] {files} envelope files, {size} bytes")
+    elif args.job == "audit":
+        counts = ingest.envelope_audit_job(
+            read_table(spark, args.tables, "quote_files"), f"{args.store}/file_audit", f"{args.store}/quarantine"
+        )
+        print(f"[audit] {counts}")
     elif args.job == "stream":
         queries = envelope_stream.start_envelope_ingest(
             spark,
