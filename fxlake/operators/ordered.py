@@ -88,7 +88,7 @@ def ordered_positions(
     # A reliable checkpoint in the shared folder fixes them once, keeps the
     # hash partitioning for the join below and cuts the lineage.
     ensure_checkpoint_dir(df.sparkSession)
-    with_local = with_local.checkpoint(eager=True)
+    with_local = with_local.drop(_TIE).checkpoint(eager=True)
 
     # Per bucket: its row count and its last n_lags values, newest first.
     tail_aggs = [F.count(F.lit(1)).alias(_CNT)]

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checkpointed tables are full copies of a series; keep them compressed.
+    "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
 }
 
