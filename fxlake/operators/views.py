@@ -46,8 +46,8 @@ def trailing_range(df: DataFrame, option: str = "all", time_col: str = "ingestio
     """Keep rows at or after the table's own newest time minus 24 h, 7 d or 30 d.
 
     The anchor is an uncorrelated scalar subquery over the time column only,
-    so it costs one pruned scan and no driver round trip. Any other option
-    keeps every row.
+    so it costs one pruned scan and no round trip through the Spark driver.
+    Any other option keeps every row.
     """
     hours = RANGE_HOURS.get(option)
     if hours is None:

@@ -31,7 +31,7 @@ from fxlake.sources.tables import tolerant_scan
 
 log = logging.getLogger(__name__)
 
-# The reference cadence: one landed file per micro-batch, a trigger every 10 seconds.
+# The collector's cadence: one landed file per micro-batch, a trigger every 10 seconds.
 MAX_FILES_PER_TRIGGER = 1
 TRIGGER_INTERVAL = "10 seconds"
 

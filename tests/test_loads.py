@@ -9,7 +9,7 @@ from fxlake.operators import loads
 from fxlake.plans import loads as plans
 from fxlake.sources.store import HistoryStore, read_history
 from tests import brute
-from tests.oracle import rows_of, spark_rows
+from tests.sql_check import rows_of, spark_rows
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 

@@ -3,12 +3,11 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from fxlake import schemas
 from fxlake.operators import views
 from fxlake.plans import monitoring as m
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 @pytest.mark.parametrize(
@@ -120,4 +119,3 @@ def test_actual_vs_predicted(spark):
     assert [(r.variable, r.value) for r in got] == [("prediction", 1.5), ("rate", 1.0)]
     assert views.actual_vs_predicted(preds, "IDR").count() == 4
     assert views.actual_vs_predicted(preds, "XXX").count() == 0
-    assert F is not None

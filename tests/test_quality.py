@@ -8,7 +8,7 @@ import pytest
 from fxlake import schemas
 from fxlake.operators import quality
 from fxlake.plans import quality as plans
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 @pytest.mark.parametrize(

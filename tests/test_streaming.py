@@ -7,7 +7,7 @@ import pytest
 from fxlake.operators import envelopes as env
 from fxlake.plans import ingest
 from fxlake.streaming import ingest as stream
-from tests.oracle import spark_rows
+from tests.sql_check import spark_rows
 
 # Made-up envelopes for the test, one per file, in arrival order.
 ENVELOPES = [

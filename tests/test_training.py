@@ -10,7 +10,7 @@ from fxlake.operators import features as feat
 from fxlake.operators import regression as reg
 from fxlake.plans import training as tr
 from fxlake.sources.store import HistoryStore
-from tests.oracle import assert_same, spark_rows
+from tests.sql_check import assert_same, spark_rows
 
 QUERIES = [
     (tr.lag_features, tr.LAG_FEATURES_SQL, 10),
