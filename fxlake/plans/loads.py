@@ -11,7 +11,7 @@ from fxlake import schemas
 from fxlake.operators import envelopes as env
 from fxlake.operators import loads
 from fxlake.plans import monitoring
-from fxlake.sources.store import HistoryStore
+from fxlake.sources.store import PARTITION, HistoryStore, with_quote_day
 from fxlake.sources.tables import read_table
 
 
@@ -75,7 +75,7 @@ def run_backfill(spark: SparkSession, ranges_df: DataFrame, store: HistoryStore)
         print(f"[backfill] warning: {flagged} runs cover fewer than 3 or more than 90 days; loading them anyway")
     final = loads.last_loaded_run(ranges_df)
     if not final.isEmpty():
-        final.write.mode("overwrite").parquet(store.history("backfill"))
+        with_quote_day(final).write.mode("overwrite").partitionBy(PARTITION).parquet(store.history("backfill"))
     return summary
 
 
@@ -89,9 +89,10 @@ def run_refresh(spark: SparkSession, responses_df: DataFrame, store: HistoryStor
     rows = loads.refresh_rows(responses_df)
     if not rows.isEmpty():
         (
-            rows.write.mode("overwrite")
+            with_quote_day(rows)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
+            .partitionBy(PARTITION, "load_id")
             .parquet(store.history("refresh"))
         )
     snapshot = loads.refresh_snapshot(responses_df)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxlake import schemas
 from fxlake.operators import views
+from fxlake.sources.store import HistoryStore, trailing_history
 from fxlake.sources.tables import read_table, table_path, tolerant_scan
 
 
@@ -132,3 +133,8 @@ SELECT currency,
 FROM ranked
 WHERE rn = 1
 """
+
+
+def store_trailing_rows(spark: SparkSession, store_root: str, range_option: str = "7d") -> DataFrame:
+    """Trailing-range history of a store: only the day partitions in range are read."""
+    return trailing_history(spark, HistoryStore(store_root), range_option)

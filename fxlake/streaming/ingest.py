@@ -27,6 +27,7 @@ from fxlake import schemas
 from fxlake.operators.envelopes import envelope_rows, newest_rows
 from fxlake.schemas import HISTORY_COLUMNS
 from fxlake.sources import fs
+from fxlake.sources.store import PARTITION, STORED_HISTORY, with_quote_day
 from fxlake.sources.tables import tolerant_scan
 
 log = logging.getLogger(__name__)
@@ -94,10 +95,11 @@ def _trigger(writer, available_now: bool, interval: str):
 def start_history_ingest(
     files: DataFrame, store: StreamStore, available_now: bool = False, interval: str = TRIGGER_INTERVAL
 ) -> StreamingQuery:
-    """Append every flattened envelope row to the history file sink."""
-    rows = envelope_rows(files, keep=()).select(*HISTORY_COLUMNS)
+    """Append every flattened envelope row to the history file sink, by quote day."""
+    rows = with_quote_day(envelope_rows(files, keep=()).select(*HISTORY_COLUMNS))
     writer = (
         rows.writeStream.format("parquet")
+        .partitionBy(PARTITION)
         .option("path", store.history)
         .option("checkpointLocation", store.checkpoint("history"))
         .outputMode("append")
@@ -216,7 +218,7 @@ def run_envelope_ingest(spark: SparkSession, landing_dir: str, store_root: str,
 
 def read_stream_history(spark: SparkSession, store: StreamStore) -> DataFrame:
     """Committed rows of the history sink (the sink's log hides partial files)."""
-    return tolerant_scan(spark, store.history, schemas.HISTORY)
+    return tolerant_scan(spark, store.history, STORED_HISTORY).select(*HISTORY_COLUMNS)
 
 
 def read_latest(spark: SparkSession, store: StreamStore) -> DataFrame:

@@ -1,6 +1,7 @@
 """Backfill and refresh loads against plain-Python statements of the rules, and the store jobs."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -112,3 +113,21 @@ def test_backfill_window_includes_both_ends(spark):
     assert kept == ["2024-01-27", "2024-01-30"]
     assert loads.range_warning(2) is not None and loads.range_warning(91) is not None
     assert loads.range_warning(90) is None
+
+
+def test_store_history_is_partitioned_by_day_and_pruned(spark, scratch_dir, small_tables):
+    from fxlake.operators import views
+    from fxlake.sources.store import PARTITION, newest_time, trailing_history
+
+    store = HistoryStore(scratch_dir)
+    plans.run_backfill(spark, spark.read.parquet(f"{small_tables}/range_responses.parquet"), store)
+    plans.run_refresh(spark, spark.read.parquet(f"{small_tables}/landed_responses.parquet"), store)
+    days = [n for n in os.listdir(store.history("backfill")) if n.startswith(PARTITION + "=")]
+    assert len(days) > 1
+    everything = read_history(spark, store)
+    assert newest_time(spark, store) == everything.agg({"ingestion_time": "max"}).first()[0]
+    for option in ["24h", "7d", "30d", "all"]:
+        got = trailing_history(spark, store, option)
+        assert sorted(spark_rows(got)) == sorted(spark_rows(views.trailing_range(everything, option)))
+    plan = trailing_history(spark, store, "7d")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(quote_day" in plan
