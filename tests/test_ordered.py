@@ -64,3 +64,30 @@ def test_one_bucket_and_many_buckets_agree(spark):
     a = ordered_positions(df, _order(), ["k"], "pos", value="v", lags=["l1", "l2"], buckets=1)
     b = ordered_positions(df, _order(), ["k"], "pos", value="v", lags=["l1", "l2"], buckets=16)
     assert sorted(map(_key, a.collect())) == sorted(map(_key, b.collect()))
+
+
+def test_random_series_match_plain_window(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(
+        st.sampled_from(["A", "B", None]),
+        st.one_of(st.none(), st.integers(0, 5)),
+        st.one_of(st.none(), st.sampled_from([0.0, 1.5, 2.0, float("nan")])),
+    )
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=60), st.integers(1, 9))
+    def check(rows, buckets):
+        df = spark.createDataFrame(rows, "k string, t int, v double")
+        got = ordered_positions(df, _order(), ["k"], "pos", value="v", lags=["l1", "l2"], buckets=buckets)
+        w = Window.partitionBy("k").orderBy(*_order())
+        want = df.select(
+            "*",
+            F.row_number().over(w).cast("long").alias("pos"),
+            F.lag("v", 1).over(w).alias("l1"),
+            F.lag("v", 2).over(w).alias("l2"),
+        )
+        assert sorted(map(_key, got.collect())) == sorted(map(_key, want.collect()))
+
+    check()
