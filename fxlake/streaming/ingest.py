@@ -96,7 +96,8 @@ def start_history_ingest(
     files: DataFrame, store: StreamStore, available_now: bool = False, interval: str = TRIGGER_INTERVAL
 ) -> StreamingQuery:
     """Append every flattened envelope row to the history file sink, by quote day."""
-    rows = with_quote_day(envelope_rows(files, keep=()).select(*HISTORY_COLUMNS))
+    # One file per day touched by a micro-batch, instead of one per task and day.
+    rows = with_quote_day(envelope_rows(files, keep=()).select(*HISTORY_COLUMNS)).repartition(PARTITION)
     writer = (
         rows.writeStream.format("parquet")
         .partitionBy(PARTITION)
