@@ -90,6 +90,7 @@ def run_refresh(spark: SparkSession, responses_df: DataFrame, store: HistoryStor
     if not rows.isEmpty():
         (
             with_quote_day(rows)
+            .repartition(PARTITION, "load_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION, "load_id")
