@@ -139,3 +139,15 @@ def test_normalizer_resumes_without_repeating(spark, small_tables, scratch_dir):
     store = norm.run_normalizer(spark, folder, root)
     got = norm.read_envelopes(spark, store)
     assert spark_rows(got) == spark_rows(ingest.envelope_landing(spark, small_tables))
+
+
+def test_stream_equals_batch_on_odd_tables(spark, data_root, scratch_dir):
+    tables = f"{data_root}/odd"
+    landing = os.path.join(scratch_dir, "landing")
+    _land_table(spark, tables, landing)
+    store = stream.run_envelope_ingest(spark, landing, os.path.join(scratch_dir, "store"), max_files_per_trigger=300)
+    files = ingest.quote_files(spark, tables)
+    batch_rows = env.envelope_rows(files.select("file_name", "content"), keep=())
+    assert spark_rows(stream.read_stream_history(spark, store)) == spark_rows(batch_rows)
+    assert spark_rows(stream.read_latest(spark, store)) == spark_rows(env.latest_snapshot(files))
+    assert spark_rows(stream.read_batch_counts(spark, store)) == spark_rows(env.batch_counts(files))
