@@ -121,7 +121,8 @@ def backfill_window(rows: DataFrame, as_of=None, days_back: int = DAYS_BACK) ->
     warning = range_warning(days_back)
     if warning:
         print(f"[backfill] warning: {warning}")
-    end = F.current_date() if as_of is None else F.to_date(F.lit(str(as_of)))
+    today_utc = F.to_date(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()))
+    end = today_utc if as_of is None else F.to_date(F.lit(str(as_of)))
     day = F.try_to_date(F.col("event_date"), "yyyy-MM-dd")
     return rows.where(day.between(F.date_sub(end, days_back), end))
 
