@@ -118,6 +118,7 @@ def test_normalizer_equals_batch(spark, small_tables, scratch_dir, per_trigger):
     got = norm.read_envelopes(spark, store)
     assert got.groupBy("poll_id").count().where("count > 1").count() == 0
     assert spark_rows(got) == spark_rows(ingest.envelope_landing(spark, small_tables))
+    assert spark_rows(norm.read_failed_polls(spark, store)) == spark_rows(ingest.failed_polls(spark, small_tables))
     assert norm.read_late_rows(spark, store).count() == 0
 
 
