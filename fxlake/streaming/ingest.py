@@ -140,6 +140,8 @@ def snapshot_writer(store: StreamStore):
     def write_batch(files: DataFrame, micro_batch: int) -> None:
         spark = files.sparkSession
         offset = _files_before(spark, store, micro_batch)
+        # One row per file of this micro-batch, at most the files per trigger,
+        # so numbering them in one window partition is bounded.
         arrival = Window.orderBy(F.col("modified_at").asc_nulls_first(), F.col("file_name"))
         numbered = files.withColumn("file_number", F.row_number().over(arrival) + F.lit(offset - 1)).persist()
         try:
