@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import byte_pairs, contamination, token_files, warc
+from fxlake.llm import byte_pairs, contamination, nearest, secrets, token_files, warc
 from fxlake.session import ensure_checkpoint_dir
 from fxlake.sources.tables import table_path
 
@@ -73,3 +73,20 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document by kind, with the places of all spans found."""
+    found = secrets.find_secrets(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    counts = [number(form.kind).alias(f"n_{form.kind}") for form in secrets.FORMS]
+    known = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors most like each fiftieth one."""
+    ensure_checkpoint_dir(spark)
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
