@@ -9,15 +9,16 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import byte_pairs, contamination, nearest, secrets, token_files, warc
+from fxlake.llm import byte_pairs, contamination, nearest, secrets, token_files, toxicity, warc
 from fxlake.session import ensure_checkpoint_dir
 from fxlake.sources.tables import table_path
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+TOXIC_FROM = 0.3
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -90,3 +91,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return nearest.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of all documents, from whose labels no model learns."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
+    """The toxicity grammar, learned from labels that are not held out."""
+    ensure_checkpoint_dir(spark)
+    return toxicity.fit(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_model(spark, tables_dir), keep=["doc_id"])
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
