@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import byte_pairs, contamination, nearest, secrets, token_files, toxicity, warc
+from fxlake.llm import byte_pairs, contamination, near_duplicates, nearest, repeats, secrets, token_files, toxicity, warc
 from fxlake.session import ensure_checkpoint_dir
 from fxlake.sources.tables import table_path
 
@@ -109,3 +109,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = toxicity.score(documents, toxicity_model(spark, tables_dir), keep=["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has too, as counts and a digest."""
+    found = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and the one of each group to keep."""
+    ensure_checkpoint_dir(spark)
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
