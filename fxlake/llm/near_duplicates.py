@@ -167,4 +167,4 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     groups = groups.select("set_key", F.coalesce("component", "first_id").alias("component_id"))
     found = full.select("doc_id", "n_shingles", "set_key").join(groups, "set_key").drop("set_key")
     empty = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return found.unionByName(empty).withColumn("kept", F.col("component_id") == F.col("doc_id"))
+    return found.unionByName(empty).withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
