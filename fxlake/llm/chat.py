@@ -105,6 +105,10 @@ def fit(labelled: DataFrame, text: str = "transcript", turns: str = "turns") ->
 
     counts = labelled.select(text, turns).mapInArrow(count, "kind int, state int, value int, n bigint")
     tables = {-2: np.ones((1, N_STATES)), -1: np.full((N_STATES, N_STATES), 0.1)} | {i: np.ones((N_STATES, n)) for i, n in enumerate(SIZES)}
+    # Before any evidence, a role's first line has its own marker or none; markers rarely lie.
+    tables[0] = np.full((N_STATES, SIZES[0]), 1e-4)
+    for state in range(N_STATES):
+        tables[0][state, [0] if state % 2 else [0, state // 2 + 1]] = 1
     # At most one row for each cell of these small tables.
     for row in counts.groupBy("kind", "state", "value").agg(F.sum("n").alias("n")).collect():
         tables[row.kind][row.state, row.value] += row.n

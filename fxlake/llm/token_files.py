@@ -8,8 +8,11 @@ which answers token access, counting and occurrence lookup by itself.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,48 +22,96 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fxlake.llm.sizes import broadcast_if_small
-from fxlake.llm.texts import filled, ranges, raw, slices
+from fxlake.llm.texts import filled, ranges, raw, slices, words
 from fxlake.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21
-REMEMBERED_WORDS = 300_000
+REMEMBERED = 1_200_000
+# Letters up to U+017F but for the one whose lower case ends in a mark, single digits, and ASCII marks.
+_LETTER = rb"[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xc4[\x80-\xaf\xb1-\xbf]|\xc5[\x80-\xbf]"
+_RUN = re.compile(rb"(?:" + _LETTER + rb")+").fullmatch
+_PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|(?:" + _LETTER + rb")+|[0-9]|[!-/:-@\[-`{-~]+").findall
 SHARD = "part int, shard int, doc_ids array<bigint>, n_tokens array<bigint>, size bigint, tokens binary"
 
 
-class WordEncoder:
-    """Encodes texts by a tokenizer under which no token spans white space, each distinct word once."""
+class Sequences:
+    """Token ids by key, in one array."""
 
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+    def __init__(self) -> None:
         self.forget()
 
     def forget(self) -> None:
-        """Start the memory of encoded words anew, which bounds it."""
-        self.known: dict[bytes, int] = {}
+        """Start anew, which bounds the memory."""
+        self.place: dict = {}
         self.ids, self.at = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def add(self, keys: list, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.place.update(zip(keys, range(len(self.place), len(self.place) + len(keys)), strict=True))
+        self.ids, self.at = np.concatenate([self.ids, ids]), np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
+
+    def get(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given places one after another, and where each begins among them."""
+        places, ends = ranges(self.at[which], self.at[which + 1])
+        return self.ids[places], ends
+
+
+class WordEncoder:
+    """Encodes texts by a lower-casing tokenizer under which no token spans white space.
+
+    Each distinct word is cut into pieces that the tokenizer keeps apart, and each
+    distinct piece is encoded once. A word with other characters is one piece.
+    """
+
+    def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.pieces, self.words = Sequences(), Sequences()
+        # How the tokenizer's byte alphabet spells the accented letters that a run may hold.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelled = {c: "".join(part for part, _ in split(chr(c))) for c in range(0xC0, 0x180)}
+
+    def _add_pieces(self, pieces: list[bytes]) -> None:
+        # Of a letter run the normaliser only lowers the case, so its work is left out.
+        plain = [p for p in pieces if _RUN(p)]
+        other = list(set(pieces).difference(plain))
+        merge, spelled = self.tokenizer.model.tokenize, self.spelled
+        made = [[t.id for t in merge(p.decode() if p.isascii() else p.decode().lower().translate(spelled))] for p in plain]
+        whole = self.tokenizer.encode_batch_fast([p.decode(errors="replace") for p in other], add_special_tokens=False)
+        made += [x.ids for x in whole]
+        self.pieces.add(plain + other, np.fromiter(chain.from_iterable(made), np.uint32), np.array([len(x) for x in made], np.int64))
+
+    def _add_words(self, keys: list[int], words: list[bytes]) -> None:
+        cut = [_PIECES(w) for w in words]
+        cut = [c if sum(map(len, c)) == len(w) and b"<|" not in w else [w] for c, w in zip(cut, words, strict=True)]
+        fresh = set(chain.from_iterable(cut)).difference(self.pieces.place)
+        if fresh:
+            self._add_pieces(list(fresh))
+        size = np.array([len(c) for c in cut], np.int64)
+        which = np.fromiter(map(self.pieces.place.__getitem__, chain.from_iterable(cut)), np.int64, size.sum())
+        ids, ends = self.pieces.get(which)
+        self.words.add(keys, ids, np.diff(ends[np.concatenate([[0], np.cumsum(size)])]))
+
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, end_id after each, and how many each has."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.forget()
-        data, text_at = raw(column)
-        whole = data.tobytes()
-        words = [whole[a:b].split() for a, b in zip(text_at[:-1].tolist(), text_at[1:].tolist(), strict=True)]
-        fresh = list(set().union(*words).difference(self.known))
-        if fresh:
-            made = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in fresh], add_special_tokens=False)
-            made = [x.ids for x in made]
-            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh)), strict=True))
-            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(x) for x in made])])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in made for i in x), np.uint32)])
-        find, size = self.known.__getitem__, np.array([len(w) for w in words], np.int64)
-        which = np.concatenate([np.fromiter(map(find, w), np.int64, len(w)) for w in words])
-        places, ends = ranges(self.at[which], self.at[which + 1])
-        n = np.diff(ends[np.concatenate([[0], np.cumsum(size)])])
-        out = np.full(len(places) + len(words), end_id, np.uint32)
+        for known in (self.pieces, self.words):
+            if len(known.place) > REMEMBERED:
+                known.forget()
+        found = words(column, fold_case=True)
+        keys, first, place = np.unique(found.key, return_index=True, return_inverse=True)
+        known = self.words.place
+        which = np.fromiter(map(known.get, keys.tolist(), repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(which < 0)
+        if len(new):
+            which[new] = len(known) + np.arange(len(new))
+            whole = raw(column)[0].tobytes().lower()
+            spans = zip(found.start[first[new]].tolist(), found.end[first[new]].tolist(), strict=True)
+            self._add_words(keys[new].tolist(), [whole[a:b] for a, b in spans])
+        ids, ends = self.words.get(which[place])
+        n = np.diff(ends[np.searchsorted(found.row, np.arange(len(column) + 1))])
+        out = np.full(len(ids) + len(n), end_id, np.uint32)
         own = np.ones(len(out), bool)
         own[np.cumsum(n + 1) - 1] = False
-        out[own] = self.ids[places]
+        out[own] = ids
         return out, n + 1
 
 
@@ -74,7 +125,7 @@ def write(df: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, text:
 
     A null text has no ids but its end. Null ids come first, and repeated ids
     stay next to each other as separate documents. The tokenizer's tokens must
-    not span white space.
+    not span white space, and it must ignore case.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = df.sparkSession.sparkContext.broadcast(f.read())

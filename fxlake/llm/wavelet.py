@@ -30,6 +30,7 @@ class WaveletMatrix:
         bits = bits or max(1, int(values.max(initial=0)).bit_length())
         width = -(-max(1, len(values)) // (8 * _BLOCK)) * _BLOCK
         planes = np.zeros((bits, width), np.uint8)
+        values = values.astype(np.uint16 if bits <= 16 else np.uint32)
         for plane, bit in enumerate(range(bits - 1, -1, -1)):
             one = ((values >> bit) & 1).astype(bool)
             packed = np.packbits(one)
@@ -106,11 +107,12 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, restored from the lowest plane up."""
-        out = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        out = np.zeros(self.size, kind)
         for plane in range(len(self.planes) - 1, -1, -1):
             one = np.unpackbits(self.planes[plane], count=self.size).astype(bool)
             above, zeros = np.empty_like(out), self._zeros(plane)
             above[~one] = out[:zeros]
-            above[one] = out[zeros:] | np.uint32(1 << (len(self.planes) - 1 - plane))
+            above[one] = out[zeros:] | kind(1 << (len(self.planes) - 1 - plane))
             out = above
         return out
