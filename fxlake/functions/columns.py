@@ -15,6 +15,10 @@ NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # A calendar day written as yyyy-MM-dd.
 DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# A full ISO-8601 date and time, with or without an offset, and the offset itself.
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+OFFSET_TEXT = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
 # Whole-number JSON types as reported by schema_of_variant.
 _INTEGER_VARIANTS = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
@@ -24,8 +28,14 @@ def col_(c) -> Column:
 
 
 def parse_ingestion_time(text) -> Column:
-    """ISO-8601 text (optional fraction, offset or Z) to a UTC instant; unreadable gives null."""
-    return F.try_to_timestamp(col_(text))
+    """ISO-8601 date and time (optional fraction, offset or Z) to a UTC instant.
+
+    Text without an offset is UTC, whatever the session zone. Anything else, a
+    time or a year alone included, gives null.
+    """
+    text = col_(text)
+    has_offset = F.substring(text, 11, 40).rlike(OFFSET_TEXT)
+    return F.when(text.rlike(TIME_TEXT), F.try_to_timestamp(F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))))
 
 
 def utc_wall_clock(ts) -> Column:
@@ -91,11 +101,20 @@ def variant_integer(v) -> Column:
 
 
 def is_json_object(parsed) -> Column:
-    """True when ``from_json`` (with a ``_corrupt_record`` field) read one whole JSON object."""
-    parsed = col_(parsed)
-    return F.coalesce(parsed.isNotNull() & parsed["_corrupt_record"].isNull(), F.lit(False))
+    """True when ``parse_json_object`` found the text to be exactly one JSON object."""
+    return col_(parsed).isNotNull()
 
 
 def parse_json_object(text, schema: str) -> Column:
-    """``from_json`` that records unparsable text instead of keeping a partial record."""
-    return F.from_json(col_(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    """The fields of a text that is exactly one JSON object; any other text gives null.
+
+    A field of another type than the schema's is null. A JSON parser stops after
+    the first value, so the text is also read inside an array and inside an
+    object: whatever follows the value breaks one of the two.
+    """
+    text = col_(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    whole = in_object.isNotNull() & F.schema_of_variant(in_array).startswith("ARRAY<OBJECT")
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.when(whole, parsed)

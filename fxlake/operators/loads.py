@@ -132,7 +132,7 @@ def backfill_summary(ranges: DataFrame) -> DataFrame:
     counts = backfill_rows(ranges).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_distinct("event_date").alias("_days")
     )
-    range_days = F.datediff(F.to_date(F.col("end_date")), F.to_date(F.col("start_date")))
+    range_days = F.datediff(F.try_to_date("end_date", "yyyy-MM-dd"), F.try_to_date("start_date", "yyyy-MM-dd"))
     joined = ranges.select("request_id", "base", "start_date", "end_date").join(counts, "request_id", "left")
     rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("long")
     return joined.select(
@@ -161,14 +161,14 @@ def last_loaded_run(ranges: DataFrame) -> DataFrame:
 def refresh_runs(
     responses: DataFrame, base: str = REFRESH_BASE, targets: Sequence[str] = REFRESH_TARGETS
 ) -> DataFrame:
-    """Every distinct multi-quote answer for ``base`` as a refresh run with its rows.
+    """Every multi-quote answer for ``base`` as a refresh run with its rows.
 
     Adds ``load_id`` (the run time to the second, UTC), ``run_time`` and
     ``yields`` (whether the run produces rows); a run produces no rows unless
     its status is 200, its body is one JSON object and every rate is a number.
     Rows are one per target currency in the answer.
     """
-    runs = responses.where((F.col("provider") == F.lit(MULTI_QUOTE)) & (F.col("base") == F.lit(base))).distinct()
+    runs = responses.where((F.col("provider") == F.lit(MULTI_QUOTE)) & (F.col("base") == F.lit(base)))
     parsed = runs.withColumn("m", parse_json_object(F.col("body"), MULTI_QUOTE_BODY))
     rates = F.coalesce(F.col("m.rates"), F.create_map().cast("map<string,variant>"))
     valid = (
@@ -213,7 +213,8 @@ def refresh_rows(responses: DataFrame, **options) -> DataFrame:
 
 def refresh_snapshot(responses: DataFrame, **options) -> DataFrame:
     """The snapshot after every refresh: the rows of the latest run that yields rows."""
-    runs = refresh_runs(responses, **options).where(F.col("yields"))
-    last = runs.select(F.max("run_key")).scalar()
-    rows = _run_rows(runs.where(F.col("run_key") == last))
+    last = refresh_runs(responses, **options).where(F.col("yields")).select(F.max("run_key")).scalar()
+    # Copies are removed among the winning run's answers only.
+    winner = responses.where(F.struct("fetched_at", "poll_id", "status", "body") == last).distinct()
+    rows = _run_rows(refresh_runs(winner, **options))
     return rows.select(*HISTORY_COLUMNS, F.col("ingestion_time").alias("batch_id"))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from fxlake import schemas
 from fxlake.operators import envelopes as env
 from fxlake.operators import loads
-from fxlake.plans import monitoring
 from fxlake.sources.store import PARTITION, HistoryStore, with_quote_day
-from fxlake.sources.tables import read_table
+from fxlake.sources.tables import read_table, stored_scan, table_path
 
 
 def ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def unified_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     files = read_table(spark, tables_dir, "quote_files").select("file_name", "content")
     parts = {
-        "stored": monitoring.history(spark, tables_dir),
+        "stored": stored_scan(spark, table_path(tables_dir, "quote_history"), schemas.HISTORY),
         "stream": env.envelope_rows(files, keep=()),
         "backfill": loads.last_loaded_run(ranges(spark, tables_dir)),
         "refresh": loads.refresh_rows(responses(spark, tables_dir)),

@@ -17,8 +17,9 @@ from fxlake import schemas
 from fxlake.operators import features as feat
 from fxlake.operators import regression as reg
 from fxlake.operators import views
+from fxlake.sources import fs
 from fxlake.sources.store import HistoryStore
-from fxlake.sources.tables import history_scan, table_path
+from fxlake.sources.tables import history_scan, table_path, tolerant_scan
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,10 +117,24 @@ def per_currency_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.fit_per_currency(lag_features(spark, tables_dir))
 
 
+def stored_actual_vs_predicted(
+    spark: SparkSession, store: HistoryStore | None, currency: str = views.PREFERRED_CURRENCY, range_option: str = "all"
+) -> DataFrame:
+    """The same two series from the predictions that a training run has stored; none without such a table."""
+    schema = schemas.PREDICTIONS
+    stored = tolerant_scan(spark, store.predictions, schema) if store else spark.createDataFrame([], schema)
+    return views.actual_vs_predicted(stored, currency, range_option)
+
+
 def actual_vs_predicted(
     spark: SparkSession, tables_dir: str, currency: str = views.PREFERRED_CURRENCY, range_option: str = "all"
 ) -> DataFrame:
-    """One currency's actual and predicted held-out rates from a fresh training run's predictions."""
+    """One currency's actual and predicted held-out rates from a fresh training run's predictions.
+
+    Without any history there are no predictions, and so no rows.
+    """
+    if not fs.has_data_files(spark, table_path(tables_dir, "quote_history")):
+        return stored_actual_vs_predicted(spark, None, currency, range_option)
     return views.actual_vs_predicted(training_predictions(spark, tables_dir), currency, range_option)
 
 

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import warnings
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fxlake import schemas
 from fxlake.sources import fs
 
+# A file stream forgets files older than this beside the newest one; landed files may come late by any time.
+NO_AGE_LIMIT = "36500d"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -28,12 +36,41 @@ def history_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.HISTORY).parquet(path)
 
 
+def stored_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a job writes and reads again: a missing one is empty, a corrupt file fails."""
+    if not fs.has_data_files(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def tolerant_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Monitoring read: a missing or empty folder gives an empty table.
 
-    Corrupt files are skipped rather than failing the whole view, so a
-    dashboard keeps showing what is readable.
+    Corrupt files are left out rather than failing the whole view, so a
+    dashboard keeps showing what is readable; a warning names each of them.
     """
     if not fs.has_data_files(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path)
+    readable = spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path)
+    for name in unreadable_files(spark, readable):
+        warnings.warn(f"left out a file that cannot be read: {name}", stacklevel=2)
+    return readable
+
+
+def unreadable_files(spark: SparkSession, table: DataFrame) -> list[str]:
+    """Files of a table without a readable row, whose footers then cannot be read either.
+
+    Only footers are read: of all files by Spark, and of the suspects one by one.
+    """
+    names = spark.createDataFrame([(name,) for name in table.inputFiles()], "name string")
+    seen = table.select(F.col("_metadata.file_path").alias("name")).distinct()
+    suspects = names.join(seen, "name", "left_anti").collect()
+    return [s["name"] for s in suspects if not _has_footer(spark, s["name"])]
+
+
+def _has_footer(spark: SparkSession, name: str) -> bool:
+    try:
+        spark.read.parquet(name)
+    except (PySparkException, Py4JJavaError):
+        return False
+    return True

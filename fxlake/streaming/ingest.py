@@ -28,7 +28,7 @@ from fxlake.operators.envelopes import envelope_rows, newest_rows
 from fxlake.schemas import HISTORY_COLUMNS
 from fxlake.sources import fs
 from fxlake.sources.store import PARTITION, STORED_HISTORY, with_quote_day
-from fxlake.sources.tables import tolerant_scan
+from fxlake.sources.tables import NO_AGE_LIMIT, stored_scan
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +79,7 @@ def envelope_file_stream(
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", NO_AGE_LIMIT)
         .load(landing_dir)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
@@ -221,11 +222,11 @@ def run_envelope_ingest(spark: SparkSession, landing_dir: str, store_root: str,
 
 def read_stream_history(spark: SparkSession, store: StreamStore) -> DataFrame:
     """Committed rows of the history sink (the sink's log hides partial files)."""
-    return tolerant_scan(spark, store.history, STORED_HISTORY).select(*HISTORY_COLUMNS)
+    return stored_scan(spark, store.history, STORED_HISTORY).select(*HISTORY_COLUMNS)
 
 
 def read_latest(spark: SparkSession, store: StreamStore) -> DataFrame:
-    return tolerant_scan(spark, store.latest, schemas.LATEST)
+    return stored_scan(spark, store.latest, schemas.LATEST)
 
 
 BATCH_COUNTS = StructType(
@@ -240,5 +241,5 @@ BATCH_COUNTS = StructType(
 
 def read_batch_counts(spark: SparkSession, store: StreamStore) -> DataFrame:
     """Row counts per yielding file, under the file's batch number in one-file-per-batch terms."""
-    counts = tolerant_scan(spark, store.batch_counts, BATCH_COUNTS)
+    counts = stored_scan(spark, store.batch_counts, BATCH_COUNTS)
     return counts.select(F.col("file_number").alias("batch_id"), "file_name", "rows")
