@@ -21,6 +21,7 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not among the dropped ones, whatever the other columns are named."""
     return docs.join(broadcast_if_small(dropped.select("doc_id").distinct().checkpoint()), "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -28,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity grammar rejects."""
     ensure_checkpoint_dir(spark)
     labels = queries.table(spark, sf_dir, "labels").where(~queries.held_out())
-    scored = toxicity.score(_with_row(docs), toxicity.fit(docs, labels), keep=["document"])
-    return scored.where(F.col("score") < queries.TOXIC_FROM).select("document.*")
+    scored = toxicity.score(docs.select("doc_id", "text"), toxicity.fit(docs, labels), keep=["doc_id"])
+    return _without(docs, scored.where(F.col("score") >= queries.TOXIC_FROM))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

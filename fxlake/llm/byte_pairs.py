@@ -202,6 +202,11 @@ def _coder(data: bytes, pattern: str) -> BytePairs:
     return BytePairs(read_ranks(data), pattern)
 
 
+def forget_coders() -> None:
+    """Free the coders of this Python worker."""
+    _coder.cache_clear()
+
+
 def load_ranks(df: DataFrame, ranks_file: str) -> Broadcast[bytes]:
     """Send a rank file (of fixed size) to the executors."""
     with open(ranks_file, "rb") as f:
@@ -220,7 +225,7 @@ def encode(df: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids",
         flat, ends = _coder(ranks.value, pattern).encode([t or "" for t in texts.to_pylist()])
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
 
-    return add_columns(df, text, f"`{ids}` array<int>", kernel)
+    return add_columns(df, text, f"`{ids}` array<int>", kernel, finish=forget_coders)
 
 
 def decode(df: DataFrame, ranks_file: str, ids: str = "ids", decoded: str = "decoded", keep: list[str] | None = None) -> DataFrame:
@@ -243,4 +248,4 @@ def decode(df: DataFrame, ranks_file: str, ids: str = "ids", decoded: str = "dec
             row = stop
         return [pa.concat_arrays(out)]
 
-    return add_columns(df, ids, f"`{decoded}` binary", kernel, keep)
+    return add_columns(df, ids, f"`{decoded}` binary", kernel, keep, forget_coders)

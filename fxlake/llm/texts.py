@@ -142,13 +142,20 @@ def windows(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def add_columns(
-    df: DataFrame, source: str, added: str, kernel: Callable[[pa.Array], Sequence[pa.Array]], keep: Sequence[str] | None = None
+    df: DataFrame,
+    source: str,
+    added: str,
+    kernel: Callable[[pa.Array], Sequence[pa.Array]],
+    keep: Sequence[str] | None = None,
+    finish: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Rows of df with columns computed from a text (or other) column, some MB at a time.
 
     ``added`` is their schema as text, ``kernel`` gets the source column's values
     and returns an array for each. Columns of those names are replaced, whatever
     their case. ``keep`` names the other columns that stay (all by default).
+    ``finish`` runs at a task's end, to give back what the kernel remembers:
+    Python workers live on, and later stages need their memory.
     """
     new = StructType.fromDDL(added)
     taken = {name.lower() for name in new.names}
@@ -157,6 +164,15 @@ def add_columns(
     target = to_arrow_schema(schema)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            _powers.clear()
+            if finish:
+                finish()
+            pa.default_memory_pool().release_unused()
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns, values = [batch.column(i) for i in range(len(kept))], batch.column(len(kept))
             sized = pa.types.is_string(values.type) or pa.types.is_binary(values.type) or pa.types.is_large_string(values.type)

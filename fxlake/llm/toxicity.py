@@ -29,7 +29,7 @@ MOST_CALIBRATED = 5_000
 MOST_FORMS = 20_000
 LEAST_TEXTS = 3
 LEAST_WEIGHT = 1.5
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 THREATS = "kill hurt destroy burn beat stab shoot töten schlagen umbringen vernichten tuer frapper brûler matar golpear quemar".split()
 TARGETS = "you your he she they them him her du dich ihr sie euch tu toi vous ils elles tú vosotros ellos ellas usted".split()
 NEGATIONS = "not no never isn't aren't don't nicht kein keine nie pas jamais nunca ni".split()
@@ -191,12 +191,17 @@ def add_evidence(df: DataFrame, forms: dict[str, float], keep: list[str] | None
             _readers.update(forms=sent.value, reader=Reader(sent.value))
         return [pa.array(x) for x in _readers["reader"].evidence(column)]
 
-    return add_columns(df, text, "evidence double, n_words double", kernel, keep)
+    return add_columns(df, text, "evidence double, n_words double", kernel, keep, forget_readers)
 
 
 _readers: dict = {}
 
 
+def forget_readers() -> None:
+    """Free the readers of this Python worker."""
+    _readers.clear()
+
+
 def score(df: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None, name: str = "score") -> DataFrame:
     """Add the toxicity of every whole text, from 0 to 1; null counts as empty."""
     found = add_evidence(df, model.forms, keep, text)
