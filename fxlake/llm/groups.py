@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fxlake.llm.sizes import bound_batches, release_memory
+
 ROWS_OUT = 20_000
 
 
@@ -41,6 +43,12 @@ def map_groups(df: DataFrame, key: str, function: Callable[[pa.Table], list[np.n
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            release_memory()
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
 
         def out() -> pa.RecordBatch:
@@ -57,6 +65,7 @@ def map_groups(df: DataFrame, key: str, function: Callable[[pa.Table], list[np.n
         if held:
             yield out()
 
+    bound_batches(df.sparkSession)
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(rows, schema)
 
 

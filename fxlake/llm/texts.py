@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fxlake.llm.sizes import bound_batches, release_memory
+
 SPACES = b" \t\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 21
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -170,7 +172,7 @@ def add_columns(
             _powers.clear()
             if finish:
                 finish()
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,4 +185,5 @@ def add_columns(
                 ]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
+    bound_batches(df.sparkSession)
     return df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{source}`").alias("_source")).mapInArrow(rows, schema)
