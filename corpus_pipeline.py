@@ -57,10 +57,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
+    ensure_checkpoint_dir(spark)
     ranks = queries.tokenizer_file(queries.BYTE_RANKS)
     encoded = byte_pairs.encode(docs.select("doc_id", "text"), ranks)
     encoded = encoded.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "ids", F.col("ids").alias("tokens"))
-    decoded = byte_pairs.decode(encoded, ranks, ids="tokens", keep=["doc_id", "digest", "ids"])
+    # Written in between, so that a task needs one Python worker at a time and not two.
+    decoded = byte_pairs.decode(encoded.checkpoint(), ranks, ids="tokens", keep=["doc_id", "digest", "ids"])
     same = (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip")
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", same)
 
