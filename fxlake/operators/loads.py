@@ -69,14 +69,15 @@ def _range_rows(ranges: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def range_response_rows(ranges: DataFrame) -> DataFrame:
+def range_response_rows(ranges: DataFrame, keep=()) -> DataFrame:
     """Daily history rows of every readable date-range answer, tagged with its request.
 
     An answer counts when its status is 200, its body is one JSON object and
     every rate in it is a number or decimal text. Days and codes outside the
     request are kept here; ``backfill_rows`` applies the request's limits.
+    ``keep`` names columns of the request carried along.
     """
-    return _range_rows(ranges)
+    return _range_rows(ranges, keep)
 
 
 def backfill_rows(ranges: DataFrame, keep=()) -> DataFrame:
