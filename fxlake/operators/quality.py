@@ -76,19 +76,21 @@ def quote_quality(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> Dat
         .groupBy("currency")
         .agg(F.sum(F.col("_n") - 1).alias("copies"))
     )
-    # One row per currency; adaptive execution broadcasts it when its measured
-    # size is small and otherwise splits a hot currency in a sort-merge join.
-    flagged = history.join(levels, "currency", "left")
+    # Rows are counted by rate first, so the join with the medians sees each rate of a currency once.
+    rates = history.groupBy("currency", "rate").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("ingestion_time").isNull()).alias("_untimed")
+    )
     off = positive.isNotNull() & (
         (positive > F.col("_median") * scale_factor) | (positive < F.col("_median") / scale_factor)
     )
-    counts = flagged.groupBy("currency").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(rate.isNull()).alias("null_rates"),
-        F.count_if(rate.isNotNull() & F.isnan(rate)).alias("nan_rates"),
-        F.count_if(_usable(rate) & (rate == 0)).alias("zero_rates"),
-        F.count_if(off).alias("scaled_rates"),
-        F.count_if(F.col("ingestion_time").isNull()).alias("untimed_rows"),
+    rows_where = lambda condition: F.sum(F.when(condition, F.col("_n")).otherwise(0))
+    counts = rates.join(levels, "currency", "left").groupBy("currency").agg(
+        F.sum("_n").alias("rows"),
+        rows_where(rate.isNull()).alias("null_rates"),
+        rows_where(rate.isNotNull() & F.isnan(rate)).alias("nan_rates"),
+        rows_where(_usable(rate) & (rate == 0)).alias("zero_rates"),
+        rows_where(off).alias("scaled_rates"),
+        F.sum("_untimed").alias("untimed_rows"),
         F.first("_median").alias("median_rate"),
     )
     return counts.join(copies, "currency", "left").select(
