@@ -54,7 +54,8 @@ ALLOWED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",  # UUIDs
     r"(?i)example|placeholder|changeme|your[_-]?(key|token)",
     r"(?i)0123456789|abcdefghij",
-    r"^[a-z]+([/_-][a-z0-9]+)+$",  # paths and names of words
+    # Paths and names of words and short numbers; the possessive group keeps the stack small on long ones.
+    r"^[a-z]+(?:[/_-](?:[a-z]+[0-9]{0,4}|[0-9]{1,4}))++$",
 )
 _BLOCK = 256
 
