@@ -2,8 +2,8 @@
 
 Five small transducers read the words of a clause side by side: insults,
 threats, targets, negations and reported speech. Composed, they turn the clause
-into one weight: an insult or threat counts by its strength, more if it is aimed
-at someone, less if it is denied or only quoted. A logistic curve over the sum
+into one weight: an insult counts by its strength, more if it is aimed at someone;
+a threat counts if it is aimed at someone; both count less if denied or only quoted. A logistic curve over the sum
 of a text's clause weights and its length gives the score.
 
 The insults are learned: whole words and word beginnings that labelled toxic
@@ -29,6 +29,8 @@ MOST_CALIBRATED = 5_000
 MOST_FORMS = 20_000
 LEAST_TEXTS = 3
 LEAST_WEIGHT = 1.5
+# A mild insult's weight, as the words of threats have harmless uses too.
+THREAT_WEIGHT = 2.0
 REMEMBERED_WORDS = 200_000
 THREATS = "kill hurt destroy burn beat stab shoot töten schlagen umbringen vernichten tuer frapper brûler matar golpear quemar".split()
 TARGETS = "you your he she they them him her du dich ihr sie euch tu toi vous ils elles tú vosotros ellos ellas usted".split()
@@ -56,6 +58,9 @@ def clause_weight(marks: np.ndarray, weights: np.ndarray, grammar: tuple[Transdu
     for mark, weight in zip(marks.tolist(), weights.tolist(), strict=True):
         on = [was or bool(mark & t.mark) for was, t in zip(on, grammar, strict=True)]
         total += weight
+    seen = int(np.bitwise_or.reduce(marks)) if len(marks) else 0
+    if seen & THREAT and seen & TARGET:
+        total += THREAT_WEIGHT
     if total <= 0:
         return 0.0
     for active, t in zip(on, grammar, strict=True):
@@ -95,7 +100,7 @@ class Reader:
             weight = max([weight, *(self.forms[f] for f in word_forms(part)[:9] if f in self.forms)])
         if weight:
             mark |= INSULT
-        return mark, weight + 1.0 * bool(mark & THREAT) * bool(mark & TARGET)
+        return mark, weight
 
     def evidence(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Sum of clause weights and number of words of each text."""
@@ -114,9 +119,10 @@ class Reader:
         for row, text in enumerate(words):
             which = np.fromiter(map(find, text), np.int64, len(text))
             marks, weights = self.mark[which], self.weight[which]
-            if weights.any():
+            telling = np.flatnonzero((weights > 0) | (marks & THREAT > 0))
+            if len(telling):
                 ends = np.flatnonzero(marks & END) + 1
-                clause = np.searchsorted(ends, np.flatnonzero(weights), "right")
+                clause = np.searchsorted(ends, telling, "right")
                 bounds = np.concatenate([[0], ends, [len(text)]])
                 total[row] = sum(clause_weight(marks[a:b], weights[a:b]) for a, b in {(bounds[c], bounds[c + 1]) for c in clause})
         return total, np.array([len(w) for w in words], np.float64)

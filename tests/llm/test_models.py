@@ -28,6 +28,15 @@ def test_clause_weight_follows_the_grammar():
     assert weigh(toxicity.TARGET) == 0
 
 
+def test_threats_aimed_at_someone_are_toxic_without_a_learned_insult(spark):
+    """Made-up threats."""
+    texts = ["I will kill you", "Kill, burn. You too", "They said he will not hurt you", "I will help you"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = toxicity.score(docs, toxicity.Model({}, (-4.0, 3.0, 0.0)))
+    score = [r.score for r in found.orderBy("doc_id").collect()]
+    assert score[0] >= queries.TOXIC_FROM > score[2] > score[1] == score[3]
+
+
 def test_roles_are_recovered_from_transcripts_not_learned_from(spark):
     """Made-up chats: short questions and long answers; some turns have no speaker marker."""
     rng = random.Random(2)
