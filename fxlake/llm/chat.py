@@ -85,7 +85,7 @@ def fit(labelled: DataFrame, text: str = "transcript", turns: str = "turns") ->
     """Learn from transcripts whose turns are known: for each turn its role and number of lines that are not blank.
 
     ``turns`` is an array of (role, n_lines). Transcripts whose lines do not add
-    up, or that name another role, teach nothing.
+    up teach nothing, nor do turns whose role is null or another one.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,12 +94,13 @@ def fit(labelled: DataFrame, text: str = "transcript", turns: str = "turns") ->
             for value, known in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 _, rows = split_lines(value or "")
                 known = [t for t in known or [] if t["n_lines"]]
-                if not len(rows) or sum(t["n_lines"] for t in known) != len(rows) or any(t["role"] not in ROLES for t in known):
+                if not len(rows) or sum(t["n_lines"] for t in known) != len(rows):
                     continue
-                states = [2 * ROLES.index(t["role"]) + (i > 0) for t in known for i in range(t["n_lines"])]
-                seen[-2, 0, states[0]] += 1
-                seen.update((-1, a, b) for a, b in zip(states, states[1:], strict=False))
-                seen.update((f, s, v) for s, row in zip(states, rows.tolist(), strict=True) for f, v in enumerate(row))
+                states = [2 * ROLES.index(t["role"]) + (i > 0) if t["role"] in ROLES else None for t in known for i in range(t["n_lines"])]
+                if states[0] is not None:
+                    seen[-2, 0, states[0]] += 1
+                seen.update((-1, a, b) for a, b in zip(states, states[1:], strict=False) if a is not None and b is not None)
+                seen.update((f, s, v) for s, row in zip(states, rows.tolist(), strict=True) if s is not None for f, v in enumerate(row))
         columns = [pa.array([k[i] for k in seen], pa.int32()) for i in range(3)] + [pa.array(list(seen.values()), pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, names=["kind", "state", "value", "n"])
 

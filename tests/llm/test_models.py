@@ -37,6 +37,17 @@ def test_threats_aimed_at_someone_are_toxic_without_a_learned_insult(spark):
     assert score[0] >= queries.TOXIC_FROM > score[2] > score[1] == score[3]
 
 
+def test_turns_of_unknown_role_leave_the_others_to_learn_from(spark):
+    """Made-up chats."""
+    turns = [("user", 1), (None, 1), ("assistant", 2)]
+    kind = "transcript string, turns array<struct<role:string,n_lines:int>>"
+    model = chat.fit(spark.createDataFrame([("Q: hi?\n\nwell\n\nA: one\ntwo", turns)] * 50, kind))
+    user, answer = 2 * chat.ROLES.index("user"), 2 * chat.ROLES.index("assistant")
+    assert model.first.argmax() == user
+    assert model.step[answer].argmax() == answer + 1
+    assert model.step[user].max() == model.step[user].min()
+
+
 def test_roles_are_recovered_from_transcripts_not_learned_from(spark):
     """Made-up chats: short questions and long answers; some turns have no speaker marker."""
     rng = random.Random(2)
