@@ -140,11 +140,12 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     and kept (whether that is the document itself). Texts of fewer words than a
     shingle are one shingle; null texts and texts without words are linked with
     nothing. Rows with the same id are one document in the groups, but keep
-    their own rows.
+    their own rows. Rows with a null id are linked with nothing and kept, with a
+    null component_id.
     """
     texts = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     sets = add_columns(texts, "text", "n_shingles bigint, set_key binary, sketch binary, path array<int>", _sketches, ["doc_id"]).checkpoint()
-    full = sets.where("n_shingles > 0")
+    full = sets.where("n_shingles > 0 and doc_id is not null")
     first = F.min_by(F.struct("sketch", "path"), "doc_id")
     classes = full.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), first.alias("s")).select("first_id", "s.*", "set_key").checkpoint()
     loose = connected_components(map_groups(_nodes(classes), "node", _loose_links, "a bigint, b bigint"))
@@ -166,5 +167,5 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     groups = classes.select("set_key", "first_id").join(found, "first_id", "left")
     groups = groups.select("set_key", F.coalesce("component", "first_id").alias("component_id"))
     found = full.select("doc_id", "n_shingles", "set_key").join(groups, "set_key").drop("set_key")
-    empty = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return found.unionByName(empty).withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+    alone = sets.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return found.unionByName(alone).withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))

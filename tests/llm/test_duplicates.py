@@ -75,6 +75,18 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, small):
     assert max(collections.Counter(r.component_id for r in found).values()) > 1
 
 
+def test_documents_without_an_id_are_linked_with_nothing(spark):
+    text = "one two three four five six seven"
+    rows = [(None, text), (None, "another text of more than five words"), (None, "yet one more text without an id"), (None, None), (1, text), (2, text)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert collections.Counter(map(tuple, found)) == {
+        (None, 3, None, True): 3,
+        (None, 0, None, True): 1,
+        (1, 3, 1, True): 1,
+        (2, 3, 1, False): 1,
+    }
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert repeats.remove_repeats(empty).count() == 0
