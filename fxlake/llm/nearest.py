@@ -26,10 +26,10 @@ _EXACT = 2.0**53
 
 
 def whole_vectors(df: DataFrame, vec_id: str, vector: str, scale: int) -> DataFrame:
-    """vec_id and floor(scale * x) of each component, without vectors that are null or hold a null or no finite number."""
+    """vec_id and floor(scale * x) of each component, without rows whose id is null or whose vector is null or holds a null or no finite number."""
     values = F.col(vector)
     bad = F.exists(values, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return df.where(values.isNotNull() & ~bad).select(
+    return df.where(F.col(vec_id).isNotNull() & values.isNotNull() & ~bad).select(
         F.col(vec_id).cast("bigint").alias("vec_id"),
         F.transform(values, lambda x: F.floor(x.cast("double") * scale)).cast("array<bigint>").alias("v"),
     )
@@ -101,8 +101,9 @@ def top_products(
 
     Products are of floor(scale * x) of all components, exact as long as they fit
     64 bits. Returns query_id, rank (from 1), vec_id and score. Vectors that are
-    null or hold a null or no finite number take no part. Vectors of one id count
-    as the same row: a query never finds its own id.
+    null or hold a null or no finite number take no part, nor do rows with a null
+    id, as vectors or as queries. Vectors of one id count as the same row: a query
+    never finds its own id.
     """
     stored = whole_vectors(vectors, vec_id, vector, scale)
     asking = whole_vectors(queries, vec_id, vector, scale).select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"))
