@@ -12,12 +12,26 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import byte_pairs, contamination, near_duplicates, nearest, repeats, secrets, token_files, toxicity, warc
+from fxlake.llm import (
+    alignment,
+    byte_pairs,
+    contamination,
+    mixing,
+    near_duplicates,
+    nearest,
+    repeats,
+    secrets,
+    token_files,
+    toxicity,
+    warc,
+)
 from fxlake.session import ensure_checkpoint_dir
 from fxlake.sources.tables import table_path
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 TOXIC_FROM = 0.3
 
 
@@ -121,3 +135,16 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and the one of each group to keep."""
     ensure_checkpoint_dir(spark)
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document, and how usual their links are."""
+    documents = table(spark, tables_dir, "documents")
+    found = alignment.align(documents, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL))
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix of all sources by weight takes each document."""
+    drawn = mixing.draw(table(spark, tables_dir, "documents"))
+    return drawn.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
