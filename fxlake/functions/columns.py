@@ -108,7 +108,8 @@ def is_json_object(parsed) -> Column:
 def parse_json_object(text, schema: str) -> Column:
     """The fields of a text that is exactly one JSON object; any other text gives null.
 
-    A field of another type than the schema's is null. A JSON parser stops after
+    A field of another type than the schema's is null. An object that names a field
+    twice counts as broken, as its value is not certain. A JSON parser stops after
     the first value, so the text is also read inside an array and inside an
     object: whatever follows the value breaks one of the two.
     """

@@ -203,9 +203,9 @@ def _run_rows(runs: DataFrame) -> DataFrame:
 
 
 def refresh_rows(responses: DataFrame, **options) -> DataFrame:
-    """History rows kept after every refresh: per load name, only the latest run
-    counts, even when it yields nothing."""
-    runs = refresh_runs(responses, **options)
+    """History rows kept after every refresh: per load name, those of the latest run
+    that yields rows. A run without rows is skipped and replaces nothing."""
+    runs = refresh_runs(responses, **options).where("yields")
     winners = runs.groupBy("load_id").agg(
         F.max_by(F.struct("run_base", "run_date", "run_time", "entries"), "run_key").alias("w")
     )

@@ -92,15 +92,14 @@ def counted_answers(tables_dir):
         polls.setdefault(r["poll_id"], []).append(r)
     out = {}
     for poll_id, rs in polls.items():
-        provider = max(rs, key=lambda r: (r["fetched_at"], sortable(r["provider"])))["provider"]
-        base = max(rs, key=lambda r: (r["fetched_at"], sortable(r["base"])))["base"]
-        poll_time = max(r["fetched_at"] for r in rs)
+        newest = max(rs, key=lambda r: (r["fetched_at"], r["provider"], r["base"]))
+        provider, base, poll_time = newest["provider"], newest["base"], newest["fetched_at"]
         by_key = {}
         for r in rs:
-            if r["provider"] != provider:
+            if (r["provider"], r["base"]) != (provider, base):
                 continue
             key = r["currency"] if provider == "twelvedata" else None
-            order = (r["fetched_at"], sortable(r["status"]), sortable(r["body"]), sortable(r["currency"]), sortable(r["base"]))
+            order = (r["fetched_at"], sortable(r["status"]), sortable(r["body"]), sortable(r["currency"]))
             if key not in by_key or order > by_key[key][0]:
                 by_key[key] = (order, r)
         out[poll_id] = (provider, base, poll_time, [v[1] for v in by_key.values()])
@@ -329,7 +328,7 @@ def refresh_runs(tables_dir):
 def refresh_rows(tables_dir):
     winners = {}
     for load_id, key, out in refresh_runs(tables_dir):
-        if load_id not in winners or key > winners[load_id][0]:
+        if out and (load_id not in winners or key > winners[load_id][0]):
             winners[load_id] = (key, out)
     return [(load_id, *row) for load_id, (_k, out) in winners.items() for row in out]
 
