@@ -5,7 +5,7 @@
     fxlake.cli land      --tables DIR --store ROOT     responses -> envelope files (+ rejected pairs)
     fxlake.cli audit     --tables DIR --store ROOT     envelope files -> audit + quarantine list
     fxlake.cli stream    --store ROOT [--available-now] envelope files -> history + latest
-    fxlake.cli normalize --responses DIR --store ROOT  response files -> envelopes, as a stream
+    fxlake.cli live      --responses DIR --store ROOT  response files -> envelope files -> history + latest
     fxlake.cli backfill  --tables DIR --store ROOT     range answers -> history/backfill
     fxlake.cli refresh   --tables DIR --store ROOT     refresh answers -> history/refresh + latest
     fxlake.cli train     --store ROOT                  history -> model + predictions
@@ -39,10 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
     p.add_argument("--files-per-trigger", type=int, default=envelope_stream.MAX_FILES_PER_TRIGGER)
     p.add_argument("--interval", default=envelope_stream.TRIGGER_INTERVAL)
-    p = sub.add_parser("normalize")
+    p = sub.add_parser("live")
     p.add_argument("--responses", required=True, help="folder of landed response files (Parquet)")
     p.add_argument("--store", required=True)
-    p.add_argument("--files-per-trigger", type=int, default=response_stream.MAX_FILES_PER_TRIGGER)
+    p.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
+    p.add_argument("--files-per-trigger", type=int, default=envelope_stream.MAX_FILES_PER_TRIGGER)
     p = sub.add_parser("train")
     p.add_argument("--store", required=True)
     p.add_argument("--split", choices=["hash", "random"], default="hash")
@@ -77,10 +78,12 @@ def main(argv=None) -> None:
                 query.awaitTermination()
         else:
             spark.streams.awaitAnyTermination()
-    elif args.job == "normalize":
-        response_stream.run_normalizer(
-            spark, args.responses, f"{args.store}/responses", max_files_per_trigger=args.files_per_trigger
-        )
+    elif args.job == "live":
+        responses = response_stream.response_stream(spark, args.responses)
+        run = response_stream.run_live_rates if args.available_now else response_stream.start_live_rates
+        run(responses, store.stream_root, max_files_per_trigger=args.files_per_trigger)
+        if not args.available_now:
+            spark.streams.awaitAnyTermination()
     elif args.job == "backfill":
         loads.run_backfill(spark, read_table(spark, args.tables, "range_responses"), store)
     elif args.job == "refresh":

@@ -87,6 +87,10 @@ RANGE_RESPONSES = _struct(
     ("body", StringType()),
     ("fetched_at", TimestampType()),
 )
+# Answers as a response stream receives them, with the time of each delivery.
+RESPONSE_DELIVERIES = StructType(
+    [StructField("delivery_id", StringType()), *LANDED_RESPONSES.fields, StructField("delivered_at", TimestampType())]
+)
 CURRENCY_NAMES = _struct(("currency", StringType()), ("name", StringType()))
 
 TABLES = {
@@ -94,6 +98,7 @@ TABLES = {
     "quote_files": QUOTE_FILES,
     "landed_responses": LANDED_RESPONSES,
     "range_responses": RANGE_RESPONSES,
+    "response_deliveries": RESPONSE_DELIVERIES,
     "currency_names": CURRENCY_NAMES,
 }
 
@@ -121,5 +126,6 @@ __all__ = [
     "QUOTE_FILES",
     "RANGE_BODY",
     "RANGE_RESPONSES",
+    "RESPONSE_DELIVERIES",
     "TABLES",
 ]

@@ -13,11 +13,6 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(conf), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when the folder exists and holds at least one visible file."""
     fs, p = _fs_and_path(spark, path)
@@ -33,6 +28,16 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def set_modification_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder that a Spark writer has finished, in order; none if it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(name for name in names if fs.exists(done(f"{path}/{name}/_SUCCESS")))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
-    fs.setTimes(p, int(epoch_millis), -1)
+    fs.delete(p, True)

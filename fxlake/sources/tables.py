@@ -31,6 +31,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a stream of its rows, with its declared schema.
+
+    A stream needs a folder or a pattern; the pattern here matches the table alone, whether it
+    is one file or a folder of files.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", NO_AGE_LIMIT)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(table_path(tables_dir, f"{{{name}}}"))
+
+
 def history_scan(spark: SparkSession, path: str) -> DataFrame:
     """Strict history read used by training: a missing folder or corrupt file fails."""
     return spark.read.schema(schemas.HISTORY).parquet(path)

@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 # The collector's cadence: one landed file per micro-batch, a trigger every 10 seconds.
 MAX_FILES_PER_TRIGGER = 1
 TRIGGER_INTERVAL = "10 seconds"
+# Envelope files of one day that one task writes into history.
+FILES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,8 @@ CURSOR = StructType([StructField("micro_batch", LongType()), StructField("files_
 def envelope_file_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Stream of landed files, one row per file: ``file_name``, ``modified_at``, ``content``.
+    """Stream of landed files, also in subfolders, one row per file: ``file`` (its folder
+    and name), ``file_name``, ``modified_at``, ``content``.
 
     The file source admits files in modification-time order and remembers
     which it has seen in the query's checkpoint.
@@ -80,8 +83,10 @@ def envelope_file_stream(
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", NO_AGE_LIMIT)
+        .option("recursiveFileLookup", "true")
         .load(landing_dir)
         .select(
+            F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0).alias("file"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("value").alias("content"),
@@ -94,13 +99,20 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def start_history_ingest(
-    files: DataFrame, store: StreamStore, available_now: bool = False, interval: str = TRIGGER_INTERVAL
+    files: DataFrame,
+    store: StreamStore,
+    available_now: bool = False,
+    interval: str = TRIGGER_INTERVAL,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
-    """Append every flattened envelope row to the history file sink, by quote day."""
-    # One file per day touched by a micro-batch, instead of one per task and day.
-    rows = with_quote_day(envelope_rows(files, keep=()).select(*HISTORY_COLUMNS)).repartition(PARTITION)
+    """Append every flattened envelope row, with the file it comes from, to the history sink by quote day."""
+    rows = with_quote_day(envelope_rows(files, keep=("file",))).select("file", *HISTORY_COLUMNS, PARTITION)
+    # A micro-batch writes one file per day it touches, instead of one per task and day. All
+    # of a large micro-batch may be of one day, which is then split over several tasks.
+    parts = -(-max_files_per_trigger // FILES_PER_TASK)
+    dealt = rows.repartition(PARTITION, F.pmod(F.xxhash64("file"), F.lit(parts)))
     writer = (
-        rows.writeStream.format("parquet")
+        dealt.writeStream.format("parquet")
         .partitionBy(PARTITION)
         .option("path", store.history)
         .option("checkpointLocation", store.checkpoint("history"))
@@ -204,7 +216,7 @@ def start_envelope_ingest(
     """
     store = StreamStore(store_root)
     history = start_history_ingest(
-        envelope_file_stream(spark, landing_dir, max_files_per_trigger), store, available_now, interval
+        envelope_file_stream(spark, landing_dir, max_files_per_trigger), store, available_now, interval, max_files_per_trigger
     )
     latest = start_latest_snapshot(
         envelope_file_stream(spark, landing_dir, max_files_per_trigger), store, available_now, interval
@@ -220,9 +232,10 @@ def run_envelope_ingest(spark: SparkSession, landing_dir: str, store_root: str,
     return StreamStore(store_root)
 
 
-def read_stream_history(spark: SparkSession, store: StreamStore) -> DataFrame:
-    """Committed rows of the history sink (the sink's log hides partial files)."""
-    return stored_scan(spark, store.history, STORED_HISTORY).select(*HISTORY_COLUMNS)
+def read_stream_history(spark: SparkSession, store: StreamStore, with_file: bool = False) -> DataFrame:
+    """Committed rows of the history sink (the sink's log hides partial files), on demand with the file each comes from."""
+    schema = StructType([StructField("file", StringType()), *STORED_HISTORY.fields])
+    return stored_scan(spark, store.history, schema).select(*["file"] * with_file, *HISTORY_COLUMNS)
 
 
 def read_latest(spark: SparkSession, store: StreamStore) -> DataFrame:

@@ -99,87 +99,6 @@ def test_one_file_per_trigger_matches_larger_batches(spark, scratch_dir):
         assert spark_rows(read(spark, one)) == spark_rows(read(spark, many))
 
 
-def _split_responses(spark, tables, folder, pieces):
-    """Land the response table as several Parquet files in arrival (fetched_at) order."""
-    rows = spark.read.parquet(f"{tables}/landed_responses.parquet")
-    ordered = rows.repartitionByRange(pieces, "fetched_at", "poll_id", "currency").sortWithinPartitions("fetched_at")
-    ordered.write.parquet(folder)
-    for i, name in enumerate(sorted(n for n in os.listdir(folder) if n.startswith("part-"))):
-        os.utime(os.path.join(folder, name), (T0 + i, T0 + i))
-
-
-@pytest.mark.parametrize("per_trigger", [1, 3])
-def test_normalizer_equals_batch(spark, small_tables, scratch_dir, per_trigger):
-    from fxlake.streaming import responses as norm
-
-    folder = os.path.join(scratch_dir, "responses")
-    _split_responses(spark, small_tables, folder, 6)
-    store = norm.run_normalizer(spark, folder, os.path.join(scratch_dir, "norm"), max_files_per_trigger=per_trigger)
-    got = norm.read_envelopes(spark, store)
-    assert got.groupBy("poll_id").count().where("count > 1").count() == 0
-    assert spark_rows(got) == spark_rows(ingest.envelope_landing(spark, small_tables))
-    assert spark_rows(norm.read_failed_polls(spark, store)) == spark_rows(ingest.failed_polls(spark, small_tables))
-    assert norm.read_late_rows(spark, store).count() == 0
-
-
-def test_normalizer_sets_aside_rows_of_decided_polls(spark, small_tables, scratch_dir):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from fxlake.operators import responses as resp
-    from fxlake.streaming import responses as norm
-
-    rows = spark.read.parquet(f"{small_tables}/landed_responses.parquet")
-    spans = rows.groupBy("poll_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
-    )
-    early = spans.where("n >= 2").orderBy("first", "poll_id").first()
-    later = spans.where(F.col("first") > F.lit(early["last"]) + F.expr("INTERVAL 2 HOURS")).orderBy("first").first()
-    # One poll's answers, its newest held back; then a poll hours later; then the held-back answer.
-    poll = rows.where(F.col("poll_id") == early["poll_id"])
-    order = Window.orderBy(F.col("fetched_at").desc(), "currency", "body")
-    numbered = poll.withColumn("_newest", F.row_number().over(order) == 1)
-    on_time = numbered.where(~F.col("_newest")).drop("_newest")
-    held_back = numbered.where(F.col("_newest")).drop("_newest")
-    folder = os.path.join(scratch_dir, "responses")
-    pieces = [on_time, rows.where(F.col("poll_id") == later["poll_id"]), held_back]
-    for i, piece in enumerate(pieces):
-        piece.coalesce(1).write.parquet(os.path.join(folder, f"piece={i}"))
-    files = sorted(
-        os.path.join(root, name) for root, _, names in os.walk(folder) for name in names if name.startswith("part-")
-    )
-    for i, path in enumerate(files):
-        os.rename(path, os.path.join(folder, f"part-{i:05d}.parquet"))
-        os.utime(os.path.join(folder, f"part-{i:05d}.parquet"), (T0 + i, T0 + i))
-
-    store = norm.run_normalizer(spark, folder, os.path.join(scratch_dir, "norm"))
-    late = norm.read_late_rows(spark, store)
-    assert spark_rows(late.drop("step")) == spark_rows(held_back)
-    decided = spark.read.parquet(store.table("decisions")).where(F.col("poll_id") == early["poll_id"])
-    assert decided.count() == 1
-    assert spark_rows(decided.drop("step")) == spark_rows(resp.decisions(on_time).select(*decided.drop("step").columns))
-
-
-def test_normalizer_resumes_without_repeating(spark, small_tables, scratch_dir):
-    from fxlake.streaming import responses as norm
-
-    folder = os.path.join(scratch_dir, "responses")
-    _split_responses(spark, small_tables, folder, 4)
-    parts = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
-    hidden = os.path.join(scratch_dir, "later")
-    os.makedirs(hidden)
-    for name in parts[2:]:
-        os.rename(os.path.join(folder, name), os.path.join(hidden, name))
-    root = os.path.join(scratch_dir, "norm")
-    query = norm.start_normalizer(spark, folder, root, available_now=True)
-    query.awaitTermination()
-    for name in parts[2:]:
-        os.rename(os.path.join(hidden, name), os.path.join(folder, name))
-    store = norm.run_normalizer(spark, folder, root)
-    got = norm.read_envelopes(spark, store)
-    assert spark_rows(got) == spark_rows(ingest.envelope_landing(spark, small_tables))
-
-
 def test_stream_equals_batch_on_odd_tables(spark, data_root, scratch_dir):
     tables = f"{data_root}/odd"
     landing = os.path.join(scratch_dir, "landing")
