@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.operators.ordered import ordered_positions
+from fxlake.operators.ordered import hour_bucket, ordered_positions
 from fxlake.schemas import HISTORY_COLUMNS
 
 # Fewer feature rows than this, over all currencies together, and the model is not trained.
@@ -33,7 +33,7 @@ def _usable(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def lag_features(history: DataFrame, series: str = "currency", buckets: int | None = None) -> DataFrame:
+def lag_features(history: DataFrame, series: str = "currency") -> DataFrame:
     """Each quote with the previous two rates of its series, by position.
 
     ``row_num`` counts positions before anything is dropped; rows whose rate
@@ -44,11 +44,11 @@ def lag_features(history: DataFrame, series: str = "currency", buckets: int | No
     numbered = ordered_positions(
         history.select(*HISTORY_COLUMNS),
         series_order(),
+        hour_bucket("ingestion_time"),
         partition_by=[series],
         position="row_num",
         value="rate",
         lags=["rate_lag1", "rate_lag2"],
-        buckets=buckets,
     )
     usable = _usable(F.col("rate")) & _usable(F.col("rate_lag1")) & _usable(F.col("rate_lag2"))
     return numbered.where(usable).select(

@@ -2,16 +2,15 @@
 putting a whole series into one task.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to a
-single task, so one hot currency (or a large group of identical rows) becomes
-one straggler that may not fit in memory. Here the rows are range-partitioned
-on the full sort key plus a random tie-breaker, which splits even a group of
-identical rows over several buckets. Each bucket computes positions and lags
-locally; a small per-bucket tails table, windowed per key, carries the running
-count and the last values into the next bucket.
-
-Identical rows are interchangeable in the order, so the tie-breaker does not
-change the multiset of results. The bucketed rows are checkpointed (eagerly)
-into ``spark.checkpoint.dir``, so calling this operator runs one job.
+single task, so one hot currency becomes one straggler that may not fit in memory.
+Here a series is cut into buckets by its rows' own values, such as the hour of
+their time. Each bucket computes positions and previous values locally; a small
+table with a row per bucket, windowed per key, carries the running count and the
+last values into the next bucket.
+
+Copies of a row are counted first and written out again at the end, so a large
+group of copies never meets in one task. Buckets depend on values alone: nothing
+has to be stored between the steps, and a stage that runs again gives the same rows.
 """
 
 from __future__ import annotations
@@ -21,107 +20,84 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.session import ensure_checkpoint_dir
+HOUR_SECONDS = 3600
+# Beyond every hour that a time can have: the buckets of rows without a time.
+_NO_HOUR = 1 << 40
 
-_TIE = "_ord_tie"
-_BUCKET = "_ord_bucket"
-_RN = "_ord_rn"
-_CNT = "_ord_cnt"
-_OFFSET = "_ord_offset"
-_CARRY = "_ord_carry"
 
+def hour_bucket(time: str, nulls_first: bool = True) -> Column:
+    """The hour of a time, as the bucket of series in time order."""
+    hour = F.floor(F.unix_seconds(F.col(time)) / HOUR_SECONDS)
+    return F.coalesce(hour, F.lit(-_NO_HOUR if nulls_first else _NO_HOUR))
 
-def _local_lag(i: int) -> str:
-    return f"_ord_lag{i}"
 
-
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return int(buckets)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _newest(parts: Sequence[Column], n: int) -> Column:
+    """The first n of several arrays one after another; null ones are empty."""
+    none = F.slice(F.array(F.col("_ord_value")), 1, 0)
+    return F.slice(F.concat(*[F.coalesce(p, none) for p in parts]), 1, n)
 
 
 def ordered_positions(
     df: DataFrame,
     order_by: Sequence[Column],
+    bucket: Column,
     partition_by: Sequence[str] = (),
     position: str = "pos",
     value: str | None = None,
     lags: Sequence[str] = (),
-    buckets: int | None = None,
-    seed: int = 42,
 ) -> DataFrame:
     """Add a 1-based ``position`` within each ``partition_by`` group in
     ``order_by`` order, and optionally the previous values of ``value``.
 
+    ``bucket`` is a bigint that never falls along the order and is never null.
     ``lags`` names the output columns: ``lags[0]`` is the value one position
     earlier, ``lags[1]`` two positions earlier, and so on; they are null where
-    the series has no such row. Results are exact.
+    the series has no such row. Results are exact; rows that are equal in all
+    columns are interchangeable.
     """
-    n_lags = len(lags)
-    if n_lags and value is None:
+    n = len(lags)
+    if n and value is None:
         raise ValueError("lags need a value column")
-
-    # Null-free grouping keys, so every later join and window can use plain
-    # equality and keep the hash partitioning of the bucket window.
-    group_cols = []
-    keyed = df
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias("_ord_n"))
+    counted = counted.withColumn("_ord_value", F.col(value) if value else F.lit(None).cast("int")).withColumn("_ord_bucket", bucket)
+    # Null-free keys, so that joins can use plain equality and keep the windows' partitioning.
+    keys = []
     for i, name in enumerate(partition_by):
-        flag, key = f"_ord_gn{i}", f"_ord_gk{i}"
-        keyed = keyed.withColumn(flag, F.col(name).isNull()).withColumn(
-            key, F.coalesce(F.col(name).cast("string"), F.lit(""))
-        )
-        group_cols += [flag, key]
-
-    ranged = (
-        keyed.withColumn(_TIE, F.rand(seed))
-        .repartitionByRange(_bucket_count(df, buckets), *[F.col(c) for c in group_cols], *order_by, F.col(_TIE))
-        .withColumn(_BUCKET, F.spark_partition_id())
-    )
-
-    local = Window.partitionBy(*group_cols, _BUCKET).orderBy(*order_by, F.col(_TIE))
-    with_local = ranged.withColumn(_RN, F.row_number().over(local))
-    for i in range(1, n_lags + 1):
-        with_local = with_local.withColumn(_local_lag(i), F.lag(value, i).over(local))
-    # Pin the bucket assignment: range bounds come from sampling, and a second
-    # evaluation (the tails branch, a retried stage) must see the same buckets.
-    # A reliable checkpoint in the shared folder fixes them once, keeps the
-    # hash partitioning for the join below and cuts the lineage.
-    ensure_checkpoint_dir(df.sparkSession)
-    with_local = with_local.drop(_TIE).checkpoint(eager=True)
-
-    # Per bucket: its row count and its last n_lags values, newest first.
-    tail_aggs = [F.count(F.lit(1)).alias(_CNT)]
-    if n_lags:
-        last_values = [F.max_by(F.col(value), F.col(_RN))] + [
-            F.max_by(F.col(_local_lag(i)), F.col(_RN)) for i in range(1, n_lags)
+        key = F.when(F.col(name).isNull(), "").otherwise(F.concat(F.lit("="), F.col(name).cast("string")))
+        counted = counted.withColumn(f"_ord_key{i}", key)
+        keys.append(f"_ord_key{i}")
+
+    place = [*keys, "_ord_bucket"]
+    local = Window.partitionBy(*place).orderBy(*order_by)
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    started = counted.withColumn("_ord_start", F.coalesce(F.sum("_ord_n").over(before), F.lit(0)))
+    if n:
+        own = F.array_repeat("_ord_value", F.least("_ord_n", F.lit(n)))
+        started = started.withColumn("_ord_own", own)
+        previous = [F.lag("_ord_own", i).over(local) for i in range(1, n + 1)]
+        started = started.withColumn("_ord_before", _newest(previous, n))
+
+    sums = [F.sum("_ord_n").alias("_ord_size")]
+    if n:
+        last = F.slice(F.concat("_ord_own", "_ord_before"), 1, n)
+        sums += [F.max_by(last, "_ord_start").alias("_ord_last"), F.first("_ord_value").alias("_ord_value")]
+    along = Window.partitionBy(*keys).orderBy("_ord_bucket")
+    carry = started.groupBy(*place).agg(*sums).withColumn("_ord_offset", F.sum("_ord_size").over(along) - F.col("_ord_size"))
+    carried = ["_ord_offset"]
+    if n:
+        # A bucket has a row at least, so the last values lie in as many buckets.
+        carry = carry.withColumn("_ord_carried", _newest([F.lag("_ord_last", i).over(along) for i in range(1, n + 1)], n))
+        carried.append("_ord_carried")
+    joined = started.join(carry.select(*place, *carried), place)
+
+    # Write copies out again: a copy's previous values are first the copies before it.
+    copy = F.col("_ord_copy")
+    out = joined.withColumn("_ord_copy", F.explode(F.sequence(F.lit(1), "_ord_n")))
+    added = [(F.col("_ord_offset") + F.col("_ord_start") + copy).cast("long").alias(position)]
+    if n:
+        earlier = F.concat("_ord_before", "_ord_carried")
+        added += [
+            F.when(copy > i, F.col("_ord_value")).otherwise(F.try_element_at(earlier, F.lit(i + 1) - copy)).alias(name)
+            for i, name in enumerate(lags, start=1)
         ]
-        tail_aggs.append(F.array(*last_values).alias("_ord_tail"))
-    tails = with_local.groupBy(*group_cols, _BUCKET).agg(*tail_aggs)
-
-    before = Window.partitionBy(*group_cols).orderBy(_BUCKET)
-    carry = tails.withColumn(
-        _OFFSET,
-        F.coalesce(F.sum(_CNT).over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    if n_lags:
-        # A bucket holds at least one row, so the previous n_lags values lie in
-        # the previous n_lags buckets. Keep only the real rows of each tail,
-        # newest bucket first, then take the first n_lags values.
-        trimmed = F.slice(F.col("_ord_tail"), 1, F.least(F.col(_CNT), F.lit(n_lags)).cast("int"))
-        carry = carry.withColumn("_ord_trimmed", trimmed).withColumn(
-            _CARRY,
-            F.slice(
-                F.flatten(F.reverse(F.collect_list("_ord_trimmed").over(before.rowsBetween(-n_lags, -1)))),
-                1,
-                n_lags,
-            ),
-        )
-    carry_cols = [*group_cols, _BUCKET, _OFFSET] + ([_CARRY] if n_lags else [])
-    joined = with_local.join(carry.select(*carry_cols), on=[*group_cols, _BUCKET], how="inner")
-
-    out = joined.withColumn(position, (F.col(_OFFSET) + F.col(_RN)).cast("long"))
-    for i, name in enumerate(lags, start=1):
-        from_carry = F.try_element_at(F.col(_CARRY), (F.lit(i + 1) - F.col(_RN)).cast("int"))
-        out = out.withColumn(name, F.when(F.col(_RN) > i, F.col(_local_lag(i))).otherwise(from_carry))
-    return out.select(*df.columns, position, *lags)
+    return out.select(*df.columns, *added)

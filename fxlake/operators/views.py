@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions import labels
-from fxlake.operators.ordered import ordered_positions
+from fxlake.operators.ordered import hour_bucket, ordered_positions
 from fxlake.schemas import HISTORY_COLUMNS
 
 # Trailing ranges offered by the dashboard, in hours, and their display labels.
@@ -75,12 +75,10 @@ def series_order():
     ]
 
 
-def trend_series(
-    history: DataFrame, currency: str = PREFERRED_CURRENCY, option: str = "all", buckets: int | None = None
-) -> DataFrame:
+def trend_series(history: DataFrame, currency: str = PREFERRED_CURRENCY, option: str = "all") -> DataFrame:
     """One currency over a trailing range (anchored over all currencies), numbered oldest first."""
     rows = currency_filter(trailing_range(history, option), currency).select(*HISTORY_COLUMNS)
-    numbered = ordered_positions(rows, series_order(), position="pos", buckets=buckets)
+    numbered = ordered_positions(rows, series_order(), hour_bucket("ingestion_time", nulls_first=False))
     return numbered.select(F.col("pos").cast("long"), *HISTORY_COLUMNS)
 
 
@@ -109,7 +107,8 @@ def currency_picker(history: DataFrame, names: DataFrame, preferred: str = PREFE
     """Distinct currencies of all history, the preferred one first, then by code."""
     codes = history.select("currency").distinct()
     order = [(F.col("currency") != F.lit(preferred)).asc_nulls_last(), F.col("currency").asc_nulls_last()]
-    numbered = ordered_positions(codes, order, position="pos")
+    # One row per currency code, so a single window can number them.
+    numbered = codes.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
     named = _with_names(numbered, names).withColumn("name", F.coalesce(F.col("_name"), F.lit(labels.UNKNOWN_NAME)))
     return named.select(
         F.col("pos").cast("int"),

@@ -18,17 +18,17 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from fxlake import schemas
-from fxlake.operators.envelopes import envelope_rows, newest_rows
+from fxlake.operators.envelopes import envelope_rows, file_row_counts, newest_rows, numbered_counts
 from fxlake.schemas import HISTORY_COLUMNS
-from fxlake.sources import fs
 from fxlake.sources.store import PARTITION, STORED_HISTORY, with_quote_day
 from fxlake.sources.tables import NO_AGE_LIMIT, stored_scan
+from fxlake.streaming.versions import VersionLog
 
 log = logging.getLogger(__name__)
 
@@ -54,19 +54,27 @@ class StreamStore:
         return f"{self.root}/latest"
 
     @property
-    def batch_counts(self) -> str:
-        return f"{self.root}/batch_counts"
+    def file_counts(self) -> VersionLog:
+        return VersionLog(f"{self.root}/file_counts", FILE_COUNTS, "file")
 
     @property
-    def cursor(self) -> str:
-        return f"{self.root}/stream_cursor"
+    def latest_source(self) -> VersionLog:
+        """The file that the snapshot comes from."""
+        return VersionLog(f"{self.root}/latest_source", FILE_COUNTS, "rows")
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
 
-# Files admitted up to and including each micro-batch of the snapshot query.
-CURSOR = StructType([StructField("micro_batch", LongType()), StructField("files_end", LongType())])
+# Every file seen, with its number of history rows.
+FILE_COUNTS = StructType(
+    [
+        StructField("file", StringType()),
+        StructField("file_name", StringType()),
+        StructField("modified_at", TimestampType()),
+        StructField("rows", LongType()),
+    ]
+)
 
 
 def envelope_file_stream(
@@ -122,69 +130,32 @@ def start_history_ingest(
     return _trigger(writer, available_now, interval).start()
 
 
-def _files_before(spark: SparkSession, store: StreamStore, micro_batch: int) -> int:
-    """Files admitted by all earlier micro-batches, from the cursor the previous batch wrote."""
-    if micro_batch == 0 or not fs.has_data_files(spark, store.cursor):
-        return 0
-    previous = (
-        spark.read.schema(CURSOR)
-        .parquet(store.cursor)
-        .where(F.col("micro_batch") == micro_batch - 1)
-        .select("files_end")
-        .first()
-    )
-    if previous is None:
-        raise RuntimeError(f"stream cursor lacks micro-batch {micro_batch - 1}")
-    return int(previous["files_end"])
-
-
 def snapshot_writer(store: StreamStore):
     """The ``foreachBatch`` handler of the snapshot query.
 
-    Files are numbered in arrival order (``modified_at``, then name) across
-    micro-batches; that number is the file's batch number when one file is
-    admitted per batch, and stays the same with more files per batch. The
-    last file of the batch that yields rows replaces the snapshot with its
-    rows at its newest time (``batch_id`` copies that time); a batch without
-    rows leaves the snapshot alone. Each yielding file's row count is logged
-    under its number. Replaying a micro-batch rewrites the same partitions.
+    Of all files seen that yield rows, the last by arrival (``modified_at``, then name)
+    gives the snapshot: its rows at its newest time, with ``batch_id`` a copy of that time.
+    A micro-batch without such a file leaves the snapshot alone. Every file's row
+    count is logged. Repeating a micro-batch writes the same again.
     """
+    counts, source = store.file_counts, store.latest_source
+    arrival = F.struct("modified_at", "file_name", "file")
 
     def write_batch(files: DataFrame, micro_batch: int) -> None:
         spark = files.sparkSession
-        offset = _files_before(spark, store, micro_batch)
-        # One row per file of this micro-batch, at most the files per trigger,
-        # so numbering them in one window partition is bounded.
-        arrival = Window.orderBy(F.col("modified_at").asc_nulls_first(), F.col("file_name"))
-        numbered = files.withColumn("file_number", F.row_number().over(arrival) + F.lit(offset - 1)).persist()
-        try:
-            admitted = numbered.count()
-            rows = envelope_rows(numbered, keep=("file_name", "file_number"))
-            counts = rows.groupBy("file_number", "file_name").agg(F.count(F.lit(1)).alias("rows")).persist()
-            last = counts.agg(F.max("file_number")).first()[0]
-            if last is not None:
-                (
-                    counts.withColumn("micro_batch", F.lit(micro_batch).cast("long"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("micro_batch")
-                    .parquet(store.batch_counts)
-                )
-                chosen = rows.where(F.col("file_number") == F.lit(last)).select(*HISTORY_COLUMNS)
-                snapshot = newest_rows(chosen).withColumn("batch_id", F.col("ingestion_time"))
-                snapshot.write.mode("overwrite").parquet(store.latest)
-                for r in counts.orderBy("file_number").toLocalIterator():
-                    log.info("batch %d (%s): %d rows", r.file_number, r.file_name, r.rows)
-            counts.unpersist()
-            (
-                spark.createDataFrame([(micro_batch, offset + admitted)], CURSOR)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("micro_batch")
-                .parquet(store.cursor)
-            )
-        finally:
-            numbered.unpersist()
+        counts.write(file_row_counts(files, FILE_COUNTS.fieldNames()[:-1]), micro_batch)
+        seen = counts.batch(spark, micro_batch)
+        total = seen.agg(F.count("*").alias("files"), F.sum("rows").alias("rows")).first()
+        log.info("micro-batch %d: %d files, %d rows", micro_batch, total["files"], total["rows"] or 0)
+        # The file behind the snapshot is one row, under the constant key 0.
+        last = seen.where("rows > 0").withColumn("rows", F.lit(0).cast("long"))
+        newest = source.read(spark).unionByName(last).agg(F.max(arrival).alias("file")).select("file.*", F.lit(0).cast("long").alias("rows"))
+        chosen = newest.first()
+        source.write(newest.where(F.col("file").isNotNull()), micro_batch)
+        rows = envelope_rows(files.where(F.col("file") == F.lit(chosen["file"])), keep=()) if chosen["file"] else None
+        if rows is not None and not rows.isEmpty():
+            snapshot = newest_rows(rows).select(*HISTORY_COLUMNS, F.col("ingestion_time").alias("batch_id"))
+            snapshot.write.mode("overwrite").parquet(store.latest)
 
     return write_batch
 
@@ -242,17 +213,6 @@ def read_latest(spark: SparkSession, store: StreamStore) -> DataFrame:
     return stored_scan(spark, store.latest, schemas.LATEST)
 
 
-BATCH_COUNTS = StructType(
-    [
-        StructField("file_number", LongType()),
-        StructField("file_name", StringType()),
-        StructField("rows", LongType()),
-        StructField("micro_batch", LongType()),
-    ]
-)
-
-
 def read_batch_counts(spark: SparkSession, store: StreamStore) -> DataFrame:
-    """Row counts per yielding file, under the file's batch number in one-file-per-batch terms."""
-    counts = stored_scan(spark, store.batch_counts, BATCH_COUNTS)
-    return counts.select(F.col("file_number").alias("batch_id"), "file_name", "rows")
+    """Row counts of the files that gave rows, under the number of their micro-batch with one file in each."""
+    return numbered_counts(store.file_counts.read(spark))

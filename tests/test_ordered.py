@@ -26,6 +26,11 @@ def _rows(seed=7, n=400):
     return rows
 
 
+def _bucket(width):
+    """Buckets of some width along t; rows without t come first."""
+    return F.coalesce(F.floor(F.col("t") / width), F.lit(-1))
+
+
 def _norm(x):
     if x is None:
         return ("null",)
@@ -40,7 +45,7 @@ def _key(r):
 
 def test_positions_and_lags_match_plain_window(spark):
     df = spark.createDataFrame(_rows(), "k string, t int, v double").repartition(5)
-    got = ordered_positions(df, _order(), ["k"], "pos", value="v", lags=["l1", "l2"], buckets=7)
+    got = ordered_positions(df, _order(), _bucket(3), ["k"], "pos", value="v", lags=["l1", "l2"])
     w = Window.partitionBy("k").orderBy(*_order())
     want = df.select(
         "*",
@@ -53,7 +58,7 @@ def test_positions_and_lags_match_plain_window(spark):
 
 def test_positions_without_partition(spark):
     df = spark.createDataFrame([(i % 5, float(i)) for i in range(50)], "t int, v double")
-    got = ordered_positions(df, [F.col("t"), F.col("v")], position="p", buckets=4)
+    got = ordered_positions(df, [F.col("t"), F.col("v")], _bucket(2), position="p")
     rows = sorted(got.collect(), key=lambda r: r.p)
     assert [r.p for r in rows] == list(range(1, 51))
     assert [(r.t, r.v) for r in rows] == sorted((r.t, r.v) for r in rows)
@@ -61,8 +66,8 @@ def test_positions_without_partition(spark):
 
 def test_one_bucket_and_many_buckets_agree(spark):
     df = spark.createDataFrame(_rows(3, 200), "k string, t int, v double")
-    a = ordered_positions(df, _order(), ["k"], "pos", value="v", lags=["l1", "l2"], buckets=1)
-    b = ordered_positions(df, _order(), ["k"], "pos", value="v", lags=["l1", "l2"], buckets=16)
+    a = ordered_positions(df, _order(), _bucket(1000), ["k"], "pos", value="v", lags=["l1", "l2"])
+    b = ordered_positions(df, _order(), _bucket(1), ["k"], "pos", value="v", lags=["l1", "l2"])
     assert sorted(map(_key, a.collect())) == sorted(map(_key, b.collect()))
 
 
@@ -78,9 +83,9 @@ def test_random_series_match_plain_window(spark):
 
     @settings(max_examples=8, deadline=None)
     @given(st.lists(row, min_size=1, max_size=60), st.integers(1, 9))
-    def check(rows, buckets):
+    def check(rows, width):
         df = spark.createDataFrame(rows, "k string, t int, v double")
-        got = ordered_positions(df, _order(), ["k"], "pos", value="v", lags=["l1", "l2"], buckets=buckets)
+        got = ordered_positions(df, _order(), _bucket(width), ["k"], "pos", value="v", lags=["l1", "l2"])
         w = Window.partitionBy("k").orderBy(*_order())
         want = df.select(
             "*",
