@@ -41,3 +41,10 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
 def remove_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
+
+
+def table_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number of files, bytes and time of change of a file or folder: another version of a table has others."""
+    fs, p = _fs_and_path(spark, path)
+    summary = fs.getContentSummary(p)
+    return summary.getFileCount(), summary.getLength(), fs.getFileStatus(p).getModificationTime()

@@ -55,29 +55,42 @@ def stored_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+# Damaged files by table, with the version of the table that was checked.
+_damaged: dict[str, tuple[tuple[int, int, int], list[str]]] = {}
+
+
 def tolerant_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Monitoring read: a missing or empty folder gives an empty table.
 
-    Corrupt files are left out rather than failing the whole view, so a
-    dashboard keeps showing what is readable; a warning names each of them.
+    What cannot be read of a file is left out rather than failing the whole view, so a
+    dashboard keeps showing what is readable; a warning names each such file. Each version
+    of a table is checked once in a session, by reading it.
     """
     if not fs.has_data_files(spark, path):
         return spark.createDataFrame([], schema)
     readable = spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path)
-    for name in unreadable_files(spark, readable):
-        warnings.warn(f"left out a file that cannot be read: {name}", stacklevel=2)
+    version = fs.table_version(spark, path)
+    if path not in _damaged or _damaged[path][0] != version:
+        _damaged[path] = version, damaged_files(spark, path, readable)
+    for name in _damaged[path][1]:
+        warnings.warn(f"left out what cannot be read of a file: {name}", stacklevel=2)
     return readable
 
 
-def unreadable_files(spark: SparkSession, table: DataFrame) -> list[str]:
-    """Files of a table without a readable row, whose footers then cannot be read either.
+def damaged_files(spark: SparkSession, path: str, table: DataFrame) -> list[str]:
+    """Files of a table that give fewer rows than their footer says, or have no footer that can be read.
 
-    Only footers are read: of all files by Spark, and of the suspects one by one.
+    Files are listed and counted by Spark; only the names of damaged ones come back, after
+    those without any row have been opened one by one.
     """
-    names = spark.createDataFrame([(name,) for name in table.inputFiles()], "name string")
-    seen = table.select(F.col("_metadata.file_path").alias("name")).distinct()
-    suspects = names.join(seen, "name", "left_anti").collect()
-    return [s["name"] for s in suspects if not _has_footer(spark, s["name"])]
+    place = lambda c: F.regexp_replace(c, "^([a-z0-9]+):/+", "$1:/")
+    files = spark.read.format("binaryFile").load(path).select(place("path").alias("name"))
+    by_file = table.groupBy(place(F.col("_metadata.file_path")).alias("name"))
+    told = by_file.agg(F.count(F.lit(1)).alias("told"))  # no column is read, so footers give the number
+    read = by_file.agg(F.count(F.lit(1)).alias("read"), F.max(F.xxhash64(*table.columns)).alias("digest"))
+    counted = files.join(told, "name", "left").join(read, "name", "left")
+    short = counted.where("digest is null or read < told").orderBy("name").collect()
+    return [r["name"] for r in short if r["told"] or not _has_footer(spark, r["name"])]
 
 
 def _has_footer(spark: SparkSession, name: str) -> bool:

@@ -58,3 +58,19 @@ def test_corrupt_files_fail_or_are_named(spark, scratch_dir):
 
 def test_no_history_gives_no_predictions(spark, scratch_dir):
     assert training.actual_vs_predicted(spark, scratch_dir).count() == 0
+
+
+def test_a_file_with_damaged_pages_is_named(spark, scratch_dir):
+    """The footer stays whole; bytes of the data pages are overwritten for the test."""
+    rows = spark.range(20_000).selectExpr("'USD' as base", "'EUR' as currency", "id / 7 as rate", "'2025-01-01' as event_date", "current_timestamp() as ingestion_time")
+    folder = f"{scratch_dir}/table"
+    rows.repartition(2).write.parquet(folder)
+    damaged = sorted(n for n in os.listdir(folder) if n.startswith("part-"))[0]
+    with open(os.path.join(folder, damaged), "r+b") as f:
+        f.seek(200)
+        f.write(b"\xff" * 40_000)
+    os.remove(os.path.join(folder, f".{damaged}.crc"))
+    for _ in range(2):  # known from the first time, and still told
+        with pytest.warns(UserWarning, match=damaged):
+            readable = tolerant_scan(spark, folder, schemas.HISTORY)
+        assert len(readable.collect()) == 10_000
