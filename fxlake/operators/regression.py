@@ -27,7 +27,7 @@ SINGULAR = 1e-12
 _Y, _A, _B = "rate", "rate_lag1", "rate_lag2"
 
 
-def _moment_aggs(prefix: str, keep: Column) -> list[Column]:
+def moment_aggs(prefix: str, keep: Column) -> list[Column]:
     y, a, b = (F.when(keep, F.col(c)) for c in (_Y, _A, _B))
     return [
         F.count(y).alias(f"{prefix}n"),
@@ -43,7 +43,7 @@ def _moment_aggs(prefix: str, keep: Column) -> list[Column]:
     ]
 
 
-def _solve(p: str) -> tuple[Column, Column, Column]:
+def solve(p: str) -> tuple[Column, Column, Column]:
     """Intercept and slopes from the training moments with prefix ``p``.
 
     When the lags are collinear the fit is not unique; then the slope of the
@@ -84,9 +84,9 @@ def fit_pooled(features: DataFrame, min_rows: int = MIN_FEATURE_ROWS) -> DataFra
     moments = split.agg(
         F.count(F.lit(1)).alias("feature_rows"),
         F.count_if(F.col("held_out")).alias("test_rows"),
-        *_moment_aggs("t_", ~F.col("held_out")),
+        *moment_aggs("t_", ~F.col("held_out")),
     )
-    b0, b1, b2 = _solve("t_")
+    b0, b1, b2 = solve("t_")
     return moments.where(F.col("feature_rows") >= min_rows).select(
         b0.alias("intercept"),
         b1.alias("coef_lag1"),
@@ -141,10 +141,10 @@ def fit_per_currency(features: DataFrame, min_rows: int = MIN_FEATURE_ROWS) -> D
     split = with_split(features)
     moments = split.groupBy("currency").agg(
         F.count(F.lit(1)).alias("feature_rows"),
-        *_moment_aggs("t_", ~F.col("held_out")),
-        *_moment_aggs("h_", F.col("held_out")),
+        *moment_aggs("t_", ~F.col("held_out")),
+        *moment_aggs("h_", F.col("held_out")),
     )
-    b0, b1, b2 = _solve("t_")
+    b0, b1, b2 = solve("t_")
     fitted = moments.where(F.col("feature_rows") >= min_rows).select(
         "currency",
         F.col("t_n").cast("long").alias("train_rows"),

@@ -160,3 +160,31 @@ def actual_vs_predicted(predictions: DataFrame, currency: str = PREFERRED_CURREN
         ["currency", "ingestion_time"], ["rate", "prediction"], "variable", "value"
     )
     return long.orderBy(F.col("ingestion_time").asc_nulls_last(), F.col("variable"))
+
+
+def monitoring_page(
+    latest: DataFrame,
+    history: DataFrame,
+    predictions: DataFrame,
+    names: DataFrame,
+    currency: str = PREFERRED_CURRENCY,
+    option: str = "all",
+) -> DataFrame:
+    """All items of the monitoring page for one currency and range, one row each; ``panel`` says where it belongs.
+
+    ``card`` has the latest snapshot, ``trend`` the currency's rates, ``rate`` and ``prediction``
+    the held-out rates beside their predictions, and ``recent`` the newest quotes of all currencies.
+    """
+    c, none = F.lit(currency), F.lit(None).cast("string")
+    card_name = F.coalesce("_name", "currency")
+    columns = lambda panel, label, value="rate", pos=F.lit(None): [
+        panel.alias("panel"), pos.cast("bigint").alias("pos"), F.col("currency"), F.col("ingestion_time"), label.alias("label"), F.col(value).alias("value")
+    ]
+    cards = _with_names(latest, names).select(*columns(F.lit("card"), labels.card_label(F.col("base"), F.col("currency"), card_name)))
+    # A currency has one title, that of its first quote in the range.
+    title = series_titles(history, option).where(F.col("currency") == c).select(F.max("trend_title")).scalar()
+    trend = trend_series(history, currency, option).select(*columns(F.lit("trend"), title, pos=F.col("pos")))
+    compared = actual_vs_predicted(predictions, currency, option)
+    compared = compared.select(*columns(F.col("variable"), labels.prediction_title(c, range_label(option)), "value"))
+    recent = recent_rows(history).select(*columns(F.lit("recent"), none, pos=F.col("pos")))
+    return cards.unionByName(trend).unionByName(compared).unionByName(recent)

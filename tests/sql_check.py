@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["quote_history", "quote_files", "landed_responses", "range_responses", "currency_names"]
+TABLES = ["quote_history", "quote_files", "landed_responses", "range_responses", "currency_names", "orders"]
 
 
 def duck(tables_dir: str):
