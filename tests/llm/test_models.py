@@ -37,6 +37,27 @@ def test_threats_aimed_at_someone_are_toxic_without_a_learned_insult(spark):
     assert score[0] >= queries.TOXIC_FROM > score[2] > score[1] == score[3]
 
 
+def test_threats_need_a_verb_and_its_object():
+    """Made-up threats and harmless sentences."""
+    reader = toxicity.Reader({"idiot$": 2.0, "smash>": 3.0})
+    weigh = lambda *texts: reader.evidence(toxicity.pa.array(texts))[0].tolist()
+    threats = ["I will kill you", "I will murder you", "I am killing you tonight", "you will be killed", "We will hurt all of them", "ich werde dich töten", "Te voy a matar", "smash you"]
+    assert min(weigh(*threats)) >= toxicity.THREAT_WEIGHT
+    harmless = ["Kill the process if you are done", "You can burn the CD", "We beat them 3:0", "Kill, burn. You too", "smash it", "", "you"]
+    assert weigh(*harmless) == [0] * len(harmless)
+    plain, denied, late, quoted, said, past = weigh("you idiot", "not you idiot", "you idiot not", '"you idiot" it read', "he wrote: you idiot", 'he wrote "hi" to you idiot')
+    assert plain == late == past > quoted == said > denied > 0
+
+
+def test_copies_of_a_text_have_the_label_of_most(spark):
+    """Made-up labels: one of three copies of each text is labelled wrongly, in any order."""
+    rows = [(3 * i + k, f"{'grumblewort' if i % 2 else 'hello'} number{i} friend", int((i % 2 == 1) != (k == i % 3))) for i in range(120) for k in range(3)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(df.drop("toxic"), df.drop("text"))
+    score = {r.text: r.score for r in toxicity.score(spark.createDataFrame([("you grumblewort",), ("hello friend",)], "text string"), model).collect()}
+    assert score["you grumblewort"] > 0.9 and score["hello friend"] < 0.1
+
+
 def test_turns_of_unknown_role_leave_the_others_to_learn_from(spark):
     """Made-up chats."""
     turns = [("user", 1), (None, 1), ("assistant", 2)]
