@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fxlake import schemas
 from fxlake.operators import envelopes as env
 from fxlake.operators import loads
-from fxlake.sources.store import PARTITION, HistoryStore, with_quote_day
+from fxlake.sources.store import PARTITION, HistoryStore, replace_loads, with_quote_day
 from fxlake.sources.tables import read_table, stored_scan, table_path
 
 
@@ -81,20 +81,10 @@ def run_backfill(spark: SparkSession, ranges_df: DataFrame, store: HistoryStore)
 def run_refresh(spark: SparkSession, responses_df: DataFrame, store: HistoryStore) -> None:
     """Write refresh loads into history by ``load_id`` and replace the snapshot.
 
-    Only the partitions of loads being written are replaced, so replaying a
-    load adds no rows and other loads stay. A load without rows writes
+    Replaying a load adds no rows and other loads stay. A load without rows writes
     nothing; an empty run leaves the snapshot as it was.
     """
-    rows = loads.refresh_rows(responses_df)
-    if not rows.isEmpty():
-        (
-            with_quote_day(rows)
-            .repartition(PARTITION, "load_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION, "load_id")
-            .parquet(store.history("refresh"))
-        )
+    replace_loads(spark, loads.refresh_rows(responses_df), store.history("refresh"))
     snapshot = loads.refresh_snapshot(responses_df)
     if not snapshot.isEmpty():
         snapshot.write.mode("overwrite").parquet(store.latest)

@@ -6,6 +6,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+# Spark's folder name for rows without a value in the partition column.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -38,6 +42,16 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if fs.exists(done(f"{path}/{name}/_SUCCESS")))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values that a table's first partition column has, in order, from the names of its folders alone."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    start = f"{column}="
+    return sorted(name.removeprefix(start) for name in names if name.startswith(start) and name != start + _NO_VALUE)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)

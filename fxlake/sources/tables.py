@@ -6,7 +6,7 @@ import warnings
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,36 +55,39 @@ def stored_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
-# Damaged files by table, with the version of the table that was checked.
-_damaged: dict[str, tuple[tuple[int, int, int], list[str]]] = {}
+# Damaged files by table and part, with the version of the table that was checked.
+_damaged: dict[tuple[str, str], tuple[tuple[int, int, int], list[str]]] = {}
 
 
-def tolerant_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def tolerant_scan(spark: SparkSession, path: str, schema: StructType, part: Column | None = None) -> DataFrame:
     """Monitoring read: a missing or empty folder gives an empty table.
 
     What cannot be read of a file is left out rather than failing the whole view, so a
     dashboard keeps showing what is readable; a warning names each such file. Each version
-    of a table is checked once in a session, by reading it.
+    of a table is checked once in a session, by reading it. ``part`` is a condition on partition
+    columns: only files of those partitions are read and checked.
     """
     if not fs.has_data_files(spark, path):
         return spark.createDataFrame([], schema)
     readable = spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path)
-    version = fs.table_version(spark, path)
-    if path not in _damaged or _damaged[path][0] != version:
-        _damaged[path] = version, damaged_files(spark, path, readable)
-    for name in _damaged[path][1]:
+    readable = readable if part is None else readable.where(part)
+    version, key = fs.table_version(spark, path), (path, str(part))
+    if key not in _damaged or _damaged[key][0] != version:
+        _damaged[key] = version, damaged_files(spark, path, readable, part)
+    for name in _damaged[key][1]:
         warnings.warn(f"left out what cannot be read of a file: {name}", stacklevel=2)
     return readable
 
 
-def damaged_files(spark: SparkSession, path: str, table: DataFrame) -> list[str]:
+def damaged_files(spark: SparkSession, path: str, table: DataFrame, part: Column | None = None) -> list[str]:
     """Files of a table that give fewer rows than their footer says, or have no footer that can be read.
 
     Files are listed and counted by Spark; only the names of damaged ones come back, after
     those without any row have been opened one by one.
     """
     place = lambda c: F.regexp_replace(c, "^([a-z0-9]+):/+", "$1:/")
-    files = spark.read.format("binaryFile").load(path).select(place("path").alias("name"))
+    files = spark.read.format("binaryFile").load(path)
+    files = (files if part is None else files.where(part)).select(place("path").alias("name"))
     by_file = table.groupBy(place(F.col("_metadata.file_path")).alias("name"))
     told = by_file.agg(F.count(F.lit(1)).alias("told"))  # no column is read, so footers give the number
     read = by_file.agg(F.count(F.lit(1)).alias("read"), F.max(F.xxhash64(*table.columns)).alias("digest"))
