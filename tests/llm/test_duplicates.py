@@ -1,6 +1,8 @@
 import collections
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fxlake.llm import near_duplicates, repeats
@@ -39,11 +41,25 @@ def words_removed(rows):
 @pytest.mark.parametrize("chunk_bytes", [repeats.CHUNK_BYTES, 4000])
 def test_repeats_equal_brute_force(spark, monkeypatch, chunk_bytes):
     monkeypatch.setattr(repeats, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 3 * chunk_bytes)
     rows = made_texts()
     found = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert {r[0]: tuple(r)[1:] for r in found} == words_removed(rows)
 
 
+def test_a_chunk_sends_no_more_rows_than_buckets_or_fingerprints():
+    text = " ".join(f"word{i}" for i in range(200))
+    table = pa.table([[1, 2], [text, text]], names=["doc_id", "text"])
+    assert [repeats.Chunk(table, n).probes(0).num_rows for n in (1, 2, 1 << 30)] == [1, 2, 176]
+
+
+def test_windows_with_equal_first_fingerprints_are_told_apart():
+    window = lambda chunk, check, doc_id: (0, chunk, 2, np.array([7, check, doc_id], np.uint64).tobytes())
+    rows = [window(0, 1, 10), window(1, 2, 20), window(2, 1, 30)]
+    asked = pa.table([pa.array(c) for c in zip(*rows, strict=True)], names=["bucket", "chunk", "step", "asked"])
+    assert repeats._answer(asked)["told"].to_pylist() == [b"\0", b"\0", b"\1"]
+
+
 def smallest_linked(rows):
     sets = {}
     for doc_id, text in rows:
