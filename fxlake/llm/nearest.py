@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxlake.llm.sizes import broadcast_if_small
+
 PIVOTS = 32
-RINGS = 8
+LEAST_RINGS, MOST_RINGS = 8, 64
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 2048
 _EXACT = 2.0**53
@@ -67,7 +69,11 @@ class Pivots:
 
 
 def _search(found: DataFrame, asked: DataFrame, width: int, k: int) -> DataFrame:
-    """The k best vectors of each ring part for the queries sent to it."""
+    """The k best vectors of each ring part for the queries that visit it.
+
+    A part's vectors are copied once for every so many queries that really visit
+    it, and not at all if none does.
+    """
 
     def best(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         ids = np.asarray(vectors["vec_id"].combine_chunks())
@@ -85,7 +91,12 @@ def _search(found: DataFrame, asked: DataFrame, width: int, k: int) -> DataFrame
         values = (own[row], ids[column], scores[row, column]) if len(row) else ([], [], [])
         return pa.table([pa.array(v, pa.int64()) for v in values], names=["query_id", "vec_id", "score"])
 
-    keys = ["ring", "part", "query_part"]
+    visited = asked.groupBy("ring", "part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks"))
+    visited = broadcast_if_small(visited.checkpoint())
+    found = found.join(visited, ["ring", "part"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    asked = asked.join(visited, ["ring", "part"]).withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks").cast("int"))
+    found, asked = found.select("ring", "part", "block", "vec_id", "v"), asked.select("ring", "part", "block", "query_id", "q")
+    keys = ["ring", "part", "block"]
     return found.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(best, "query_id bigint, vec_id bigint, score bigint")
 
 
@@ -108,11 +119,12 @@ def top_products(
     stored = whole_vectors(vectors, vec_id, vector, scale)
     asking = whole_vectors(queries, vec_id, vector, scale).select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"))
     square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    shape = stored.agg(F.max(F.size("v")), F.max(square)).first()
-    n_queries = asking.count()
+    shape = stored.agg(F.max(F.size("v")), F.max(square), F.count("*")).first()
     width, longest = shape[0] or 0, shape[1] or 0.0
+    # Rings get thinner as the data grow, so that a query visits a smaller share of them.
+    n_rings = min(max(LEAST_RINGS, -(-shape[2] // (PIVOTS * BLOCK_VECTORS))), MOST_RINGS)
     sample = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    if not sample or not n_queries:
+    if not sample or asking.isEmpty():
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     pivots = Pivots([r.v for r in sample], width, longest)
 
@@ -124,11 +136,11 @@ def top_products(
             yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "v", "pivot", "far"])
 
     keyed = stored.mapInArrow(nearest, "vec_id bigint, v array<bigint>, pivot int, far double")
-    cuts = keyed.groupBy("pivot").agg(F.percentile_approx("far", [i / RINGS for i in range(1, RINGS)]).alias("cuts")).collect()
+    cuts = keyed.groupBy("pivot").agg(F.percentile_approx("far", [i / n_rings for i in range(1, n_rings)]).alias("cuts")).collect()
     cuts = F.create_map(*(x for r in cuts for x in (F.lit(r.pivot), F.lit(r.cuts))))
-    ring = F.col("pivot") * RINGS + F.size(F.filter(cuts[F.col("pivot")], lambda c: c < F.col("far")))
+    ring = F.col("pivot") * n_rings + F.size(F.filter(cuts[F.col("pivot")], lambda c: c < F.col("far")))
     index = keyed.withColumn("ring", ring.cast("int"))
-    # At most PIVOTS * RINGS rows, whatever the size of the data.
+    # At most PIVOTS * MOST_RINGS rows, whatever the size of the data.
     rings = index.groupBy("ring").agg(F.min("pivot").alias("pivot"), F.min("far").alias("low"), F.max("far").alias("high"), F.count("*").alias("n"))
     rings = rings.orderBy("ring").collect()
     number, pivot, low, high, n = (np.array([r[i] for r in rings]) for i in range(5))
@@ -166,23 +178,20 @@ def top_products(
 
         return rows
 
-    query_parts = -(-n_queries // BLOCK_QUERIES)
     of_ring = F.create_map(*(F.lit(int(x)) for pair in zip(number, parts, strict=True) for x in pair))
     found = index.select(
         "ring",
         F.pmod(F.xxhash64("vec_id"), of_ring[F.col("ring")]).cast("int").alias("part"),
         "vec_id",
         "v",
-        F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))).alias("query_part"),
     )
-    query_part = F.pmod(F.xxhash64("query_id"), F.lit(query_parts)).cast("int")
     visit = "ring int, part int, query_id bigint, q array<bigint>"
-    asked = asking.mapInArrow(visits(False), visit).withColumn("query_part", query_part)
+    asked = asking.mapInArrow(visits(False), visit)
     first = _best(_search(found, asked, width, k), k).checkpoint()
     # A query with fewer than k results so far has to visit every ring.
     worst = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("worst"))
     least = -(2**62)
     open_ = asking.join(worst, "query_id", "left").select("query_id", "q", F.coalesce("worst", F.lit(least)).alias("worst"))
-    asked = open_.mapInArrow(visits(True), visit).withColumn("query_part", query_part)
+    asked = open_.mapInArrow(visits(True), visit)
     rest = _search(found, asked, width, k)
     return _best(first.select("query_id", "vec_id", "score").unionByName(rest), k).select("query_id", "rank", "vec_id", "score")
