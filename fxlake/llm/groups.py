@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from fxlake.llm.sizes import bound_batches, release_memory
 
 ROWS_OUT = 20_000
+MOST_HUBS = 100_000
+LEAST_HUB_LINKS = 1000
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -69,6 +71,18 @@ def map_groups(df: DataFrame, key: str, function: Callable[[pa.Table], list[np.n
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(rows, schema)
 
 
+def _with_least(links: DataFrame, least: DataFrame, hub: int) -> DataFrame:
+    """Links (u, v) with the smallest neighbour m of u.
+
+    ``least`` has a row (u, m, n) for each node of n links. A node of more than
+    ``hub`` links is broadcast, so that its links stay spread over all tasks.
+    """
+    hubs = F.broadcast(least.where(F.col("n") > hub).select("u", F.col("m").alias("known")))
+    told = links.join(hubs, "u", "left")
+    others = told.where("known is null").select("u", "v").join(least.where(F.col("n") <= hub).select("u", "m"), "u")
+    return told.where("known is not null").select("u", "v", F.col("known").alias("m")).unionByName(others)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach; edges has two bigint columns.
 
@@ -81,12 +95,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     digest = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
     seen = now.agg(F.count("*"), digest).first()
     while True:
+        # All links have 2 * count ends, so no more than MOST_HUBS nodes can have more than so many.
+        hub = max(LEAST_HUB_LINKS, 2 * seen[0] // MOST_HUBS)
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        now = small.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
+        least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).select("u", F.least("u", "m").alias("m"), "n")
+        large = _with_least(both.where("v > u"), least, hub).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        small = _with_least(large, least, hub).where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        now = small.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
         state = now.agg(F.count("*"), digest).first()
         if state == seen:
             break

@@ -6,14 +6,15 @@ trees a class follows the path of its minwise shingles: it joins the node of its
 first one, and as long as a node is large, branches on by the next. Similar sets
 are likely to share a node in some tree. Small nodes are compared exhaustively
 by short sketches, which gives loose groups that hold all similar sets; within a
-loose group all sets are then compared exactly.
+loose group all sets are then compared exactly. Groups too large for one task are
+cut into blocks that meet each other: no two sets of a node go uncompared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.llm.groups import connected_components, map_groups
@@ -25,6 +26,7 @@ SIMILAR_PERCENT = 75
 TREES = 12
 LEVELS = 4
 NODE_SETS = 512
+NODE_BLOCK_SETS = 1 << 14
 BLOCK_SETS = 1024
 HASHES = 64
 # Sets this alike in a sketch of 64 hashes may be 75 % alike: a miss has odds of about one in 100,000.
@@ -73,13 +75,7 @@ def _loose_links(node: pa.Table) -> list[np.ndarray] | None:
         return None
     ids = np.asarray(node["first_id"])
     sketch = np.frombuffer(b"".join(node["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
-    order = np.lexsort((ids, *sketch.T[:3])) if len(ids) > BLOCK_SETS else np.argsort(ids)
-    ids, sketch = ids[order], sketch[order]
-    ends: list[np.ndarray] = []
-    # A node that stayed large on the last level: in overlapping blocks, in the order of their sketches.
-    for start in range(0, max(1, len(ids) - BLOCK_SETS // 2), BLOCK_SETS // 2):
-        block, own = sketch[start : start + BLOCK_SETS], ids[start : start + BLOCK_SETS]
-        ends += _stars(own, lambda i, rest, block=block: (block[rest] == block[i]).sum(axis=1) >= LOOSE_MATCHES)
+    ends = _stars(ids, lambda i, rest: (sketch[rest] == sketch[i]).sum(axis=1) >= LOOSE_MATCHES)
     return [np.concatenate([e[i] for e in ends]) for i in (0, 1)] if ends else None
 
 
@@ -121,8 +117,19 @@ def _exact_links(block: pa.Table) -> list[np.ndarray] | None:
     return [np.concatenate([s[i] for s in stars]) for i in (0, 1)] if stars else None
 
 
+def _with_blocks(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """Rows with the number of blocks of at most about so many rows that their group is cut into."""
+    large = rows.groupBy(group).count().where(F.col("count") > most)
+    large = large.select(group, F.ceil(F.col("count") / most).cast("int").alias("blocks"))
+    return rows.join(broadcast_if_small(large), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+
+
 def _nodes(classes: DataFrame) -> DataFrame:
-    """Each class once for every tree, with the node where its path ends."""
+    """Each class once for every tree, with the node where its path ends.
+
+    A node that stays very large is cut into blocks, and every two blocks meet in
+    a node of their own.
+    """
     token = lambda level: F.element_at("path", (F.col("tree") * LEVELS + level + 1).cast("int"))
     trees = classes.select("first_id", "sketch", "path", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     rows = trees.withColumn("node", F.xxhash64("tree", token(0)))
@@ -130,7 +137,42 @@ def _nodes(classes: DataFrame) -> DataFrame:
         large = rows.groupBy("node").count().where(F.col("count") > NODE_SETS).select("node", F.lit(True).alias("large"))
         rows = rows.join(broadcast_if_small(large), "node", "left")
         rows = rows.withColumn("node", F.when(F.col("large"), F.xxhash64("node", token(level))).otherwise(F.col("node"))).drop("large")
-    return rows.select("node", "first_id", "sketch")
+    rows = _with_blocks(rows, "node", NODE_BLOCK_SETS)
+    own, every = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    rows = rows.select("node", "first_id", "sketch", own.alias("own"), F.explode(every).alias("other"))
+    return rows.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "first_id", "sketch")
+
+
+def _similar(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between similar sets of each loose group, found by their full shingles.
+
+    A large group is cut into blocks. First, each block is compared within itself
+    and with the group's first set, which most copies of one text are similar to.
+    Only sets that this leaves apart from the first then visit all blocks.
+    """
+
+    def shingles(column: pa.Array) -> list[pa.Array]:
+        flat, at = _shingles(column)
+        return [_binary(flat, at * 8)]
+
+    def links(members: DataFrame, everywhere: Column) -> DataFrame:
+        to = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+        members = members.select("doc_id", "component", to.alias("to"))
+        sets = add_columns(texts.join(broadcast_if_small(members), "doc_id"), "text", "shingles binary", shingles, ["doc_id", "component", "to"])
+        sets = sets.select("component", F.col("doc_id").alias("first_id"), "shingles", F.explode("to").alias("block"))
+        blocks = sets.select(F.xxhash64("component", "block").alias("key"), "first_id", "shingles")
+        return map_groups(blocks, "key", _exact_links, "a bigint, b bigint")
+
+    members = _with_blocks(groups.withColumnRenamed("node", "doc_id"), "component", BLOCK_SETS)
+    members = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    found = links(members, F.col("doc_id") == F.col("component")).checkpoint()
+    cut = members.where("blocks > 1")
+    if cut.isEmpty():
+        return found
+    joined = connected_components(found).select(F.col("node").alias("doc_id"), F.col("component").alias("joined"))
+    cut = cut.join(joined, "doc_id", "left").withColumn("apart", ~F.col("joined").eqNullSafe(F.col("component"))).checkpoint()
+    unsettled = broadcast_if_small(cut.where("apart").select("component").distinct())
+    return found.unionByName(links(cut.join(unsettled, "component"), F.col("apart")))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,21 +191,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     first = F.min_by(F.struct("sketch", "path"), "doc_id")
     classes = full.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), first.alias("s")).select("first_id", "s.*", "set_key").checkpoint()
     loose = connected_components(map_groups(_nodes(classes), "node", _loose_links, "a bigint, b bigint"))
-    blocks = loose.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    members = loose.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks")
-
-    def shingles(column: pa.Array) -> list[pa.Array]:
-        flat, at = _shingles(column)
-        return [_binary(flat, at * 8)]
-
-    compared = add_columns(texts.join(broadcast_if_small(members), "doc_id"), "text", "shingles binary", shingles, ["doc_id", "component", "blocks"])
-    # Every two blocks of a large group meet in one comparison.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    compared = compared.select("component", F.col("doc_id").alias("first_id"), "shingles", own.alias("own"), other.alias("other"))
-    pair = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("pair")
-    links = map_groups(compared.select(pair, "first_id", "shingles"), "pair", _exact_links, "a bigint, b bigint")
-    found = connected_components(links).select(F.col("node").alias("first_id"), "component")
+    found = connected_components(_similar(texts, loose)).select(F.col("node").alias("first_id"), "component")
     groups = classes.select("set_key", "first_id").join(found, "first_id", "left")
     groups = groups.select("set_key", F.coalesce("component", "first_id").alias("component_id"))
     found = full.select("doc_id", "n_shingles", "set_key").join(groups, "set_key").drop("set_key")

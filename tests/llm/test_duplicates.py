@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fxlake.llm import near_duplicates, repeats
+from fxlake.llm import groups, near_duplicates, repeats
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -84,7 +84,9 @@ def smallest_linked(rows):
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, small):
     if small:  # so that nodes branch and groups are split
         monkeypatch.setattr(near_duplicates, "NODE_SETS", 3)
-        monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
+        monkeypatch.setattr(near_duplicates, "NODE_BLOCK_SETS", 2)
+        monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 2)
+        monkeypatch.setattr(groups, "LEAST_HUB_LINKS", 1)
     rows = made_texts()
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r[0]: tuple(r)[1:] for r in found} == smallest_linked(rows)
