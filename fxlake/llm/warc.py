@@ -21,7 +21,9 @@ from fxlake.llm.sizes import broadcast_if_small
 
 CRLF = "\r\n"
 LEAST_REVISIT_BYTES = 100
-RECORDS_PER_ARCHIVE = 4000
+ARCHIVE_BYTES = 1 << 28
+# Pages are written in groups of similar length, so that a number of records bounds an archive's bytes.
+PAGE_BYTES = (1 << 16, 1 << 20, 1 << 24, 1 << 31)
 LONGEST_HEADER = 1 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "archive string, offset bigint, fields map<string,string>, payload binary"
@@ -56,8 +58,9 @@ def write(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url
     """Write one record per page to archives at a new path: a response, or a revisit of an equal earlier one.
 
     Line breaks in a url become spaces; a page without a url has no target field.
+    The payloads of an archive take at most 256 MB, unless it holds a single longer page.
     """
-    refers = F.col("refers_to")
+    refers, size = F.col("refers_to"), F.col("payload_bytes")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value)
     target = F.regexp_replace(F.col(url), r"[\r\n]+", " ")
     header = F.concat_ws(
@@ -75,9 +78,17 @@ def write(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url
         line("Content-Length", F.when(refers.isNull(), F.col("payload_bytes")).otherwise(0).cast("string")),
     )
     body = F.when(refers.isNull(), F.coalesce(F.col(payload), F.lit(""))).otherwise("")
-    records = with_revisits(pages, page_id, payload).select(F.concat(header, F.lit(2 * CRLF), body))
-    # Every record ends with two line ends, which the text writer puts behind each row.
-    records.write.option("lineSep", 2 * CRLF).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    known = with_revisits(pages, page_id, payload)
+    longest = pages.agg(F.max(F.octet_length(payload))).first()[0] or 0
+    shorter, mode = -1, "error"
+    for most in PAGE_BYTES:
+        records = known.where((size > shorter) & (size <= most)).select(F.concat(header, F.lit(2 * CRLF), body))
+        # Every record ends with two line ends, which the text writer puts behind each row.
+        out = records.write.mode(mode).option("lineSep", 2 * CRLF)
+        out.option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // most)).text(path)
+        if longest <= most:
+            break
+        shorter, mode = most, "append"
 
 
 def record_chain(data: bytes) -> list[tuple[int, int, int]]:
@@ -114,7 +125,7 @@ def record_chain(data: bytes) -> list[tuple[int, int, int]]:
 def read(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives at a path: archive, offset, header fields by lower-case name, and payload.
 
-    An archive is read by one task, so archives should stay below some 100 MB.
+    An archive is read by one task, which needs a few times its size in memory.
     A damaged archive is an error that names it.
     """
 
