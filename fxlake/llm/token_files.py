@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, repeat
 
@@ -195,3 +195,47 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     found = stored.mapInArrow(documents, "part int, shard int, place bigint, doc_id bigint, n_tokens bigint, ids binary")
     joined = found.join(broadcast_if_small(shard_starts(spark, path)), ["part", "shard"])
     return joined.select("doc_id", (F.col("shard_start") + F.col("place")).alias("start"), "n_tokens", "ids")
+
+
+def occurrences(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """Every place where shard files hold one of the given token ids.
+
+    Returns token, doc_id, start (the place in the corpus) and place (that in the
+    document), both from 0. Each shard looks them up in its bit planes and
+    restores no other tokens. An id that never occurs has no row; one that is
+    given twice counts once.
+    """
+    wanted = sorted(set(tokens))
+
+    def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                matrix, ids = WaveletMatrix.from_bytes(row["tokens"]), pa.array(row["doc_ids"], pa.int64())
+                ends = np.cumsum(row["n_tokens"])
+                for token in wanted:
+                    at = matrix.places(token)
+                    document = np.searchsorted(ends, at, "right")
+                    place = at - (ends - row["n_tokens"])[document]
+                    part, shard, same = (pa.array(np.full(len(at), x, np.int64)) for x in (row["part"], row["shard"], token))
+                    columns = [part, shard, same, ids.take(pa.array(document)), pa.array(at), pa.array(place)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["part", "shard", "token", "doc_id", "at", "place"])
+
+    stored = spark.read.schema(SHARD).parquet(path)
+    found = stored.mapInArrow(lookups, "part bigint, shard bigint, token bigint, doc_id bigint, at bigint, place bigint")
+    joined = found.join(broadcast_if_small(shard_starts(spark, path)), ["part", "shard"])
+    return joined.select("token", "doc_id", (F.col("shard_start") + F.col("at")).alias("start"), "place")
+
+
+def token_counts(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """How often shard files hold each of the given token ids (token, n), 0 included, counted by rank alone."""
+    wanted = sorted(set(tokens))
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                matrix = WaveletMatrix.from_bytes(data)
+                yield pa.RecordBatch.from_pydict({"token": wanted, "n": [matrix.count(token) for token in wanted]})
+
+    stored = spark.read.schema(SHARD).parquet(path).select("tokens")
+    none = spark.createDataFrame([(token, 0) for token in wanted], "token bigint, n bigint")
+    return none.union(stored.mapInArrow(counts, none.schema)).groupBy("token").agg(F.sum("n").alias("n"))

@@ -89,21 +89,32 @@ class WaveletMatrix:
         low, high = self._descend(value, start, self.size if end is None else end)
         return high - low
 
+    def _select(self, plane: int, bit: int, ranks: np.ndarray) -> np.ndarray:
+        """Where a plane has its ones (or zeros) of the given ranks; only their blocks are unpacked."""
+        width = 8 * _BLOCK
+        before = self.ones[plane] if bit else np.arange(self.ones.shape[1]) * width - self.ones[plane]
+        block = np.searchsorted(before, ranks, "right") - 1
+        used, which = np.unique(block, return_inverse=True)
+        same = np.unpackbits(self.planes[plane].reshape(-1, _BLOCK)[used], axis=1) == bit
+        first = np.cumsum(same.sum(axis=1)) - same.sum(axis=1)
+        found = np.flatnonzero(same)[first[which] + ranks - before[block]]
+        return used[found // width] * width + found % width
+
+    def places(self, value: int, first: int = 0, last: int | None = None) -> np.ndarray:
+        """The places of a number's occurrences in order, or of those from first up to before last."""
+        if value >> len(self.planes):
+            return np.zeros(0, np.int64)
+        at = np.arange(*self._descend(value, 0, self.size))[first:last]
+        for plane in range(len(self.planes) - 1, -1, -1):
+            bit = (value >> (len(self.planes) - 1 - plane)) & 1
+            at = self._select(plane, bit, at - self._zeros(plane) * bit)
+        return at
+
     def place(self, value: int, k: int) -> int:
         """The place of the k-th occurrence of a number, from 0."""
         if not 0 <= k < self.count(value):
             raise IndexError(k)
-        at = self._descend(value, 0, 0)[0] + k
-        for plane in range(len(self.planes) - 1, -1, -1):
-            one = (value >> (len(self.planes) - 1 - plane)) & 1
-            rank = at - self._zeros(plane) if one else at
-            low, high = 0, self.size
-            while low < high:
-                middle = (low + high) // 2
-                ones = self._ones_to(plane, middle + 1)
-                low, high = (low, middle) if (ones if one else middle + 1 - ones) > rank else (middle + 1, high)
-            at = low
-        return at
+        return int(self.places(value, k, k + 1)[0])
 
     def values(self) -> np.ndarray:
         """The whole sequence, restored from the lowest plane up."""

@@ -66,6 +66,7 @@ def test_wavelet_matrix_access_count_and_place(size):
         at = np.flatnonzero(values == value)
         assert matrix.count(value) == len(at)
         assert [matrix.place(value, k) for k in range(0, len(at), 5)] == at[::5].tolist()
+        assert matrix.places(value).tolist() == at.tolist()
 
 
 def test_token_files_keep_the_order_of_ids(spark, scratch_dir):
@@ -76,3 +77,27 @@ def test_token_files_keep_the_order_of_ids(spark, scratch_dir):
     assert [r.doc_id for r in found] == [None, 2, 2, 5, 9]
     assert [r.start for r in found] == [sum(x.n_tokens for x in found[:i]) for i in range(5)]
     assert all(np.frombuffer(r.ids, "<u4")[-1] == 1 for r in found)
+
+
+def test_tokens_are_found_in_shard_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_TOKENS", 50)
+    rng = random.Random(4)
+    rows = [(i // 2, " ".join(rng.choice(["one", "two", "three"]) for _ in range(rng.randint(0, 30)))) for i in range(60)]
+    path = os.path.join(scratch_dir, "shards")
+    token_files.write(spark.createDataFrame([*rows, (None, None)], "doc_id bigint, text string"), path, queries.tokenizer_file(queries.WORD_TOKENIZER))
+    stored = [(r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in token_files.read(spark, path).collect()]
+    known = {t for _, _, ids in stored for t in ids}
+    wanted = [*sorted(known)[:3], sorted(known)[0], 40_000]
+    want = sorted((t, start + k, doc_id, k) for doc_id, start, ids in stored for k, t in enumerate(ids) if t in wanted)
+    found = token_files.occurrences(spark, path, wanted).collect()
+    assert sorted((r.token, r.start, r.doc_id, r.place) for r in found) == want
+    counts = {r.token: r.n for r in token_files.token_counts(spark, path, wanted).collect()}
+    assert counts == {t: sum(w[0] == t for w in want) for t in wanted}
+    assert counts[40_000] == 0
+
+
+def test_token_files_of_an_empty_table(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "shards")
+    token_files.write(spark.createDataFrame([], "doc_id bigint, text string"), path, queries.tokenizer_file(queries.WORD_TOKENIZER))
+    assert token_files.read(spark, path).count() == token_files.occurrences(spark, path, [1]).count() == 0
+    assert token_files.token_counts(spark, path, [1]).collect() == [(1, 0)]
