@@ -109,3 +109,12 @@ def test_stream_equals_batch_on_odd_tables(spark, data_root, scratch_dir):
     assert spark_rows(stream.read_stream_history(spark, store)) == spark_rows(batch_rows)
     assert spark_rows(stream.read_latest(spark, store)) == spark_rows(env.latest_snapshot(files))
     assert spark_rows(stream.read_batch_counts(spark, store)) == spark_rows(env.batch_counts(files))
+
+
+def test_snapshot_reads_each_file_twice_at_most(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    land(landing, ENVELOPES)
+    files = stream.envelope_file_stream(spark, landing, max_files_per_trigger=100)
+    query = stream.start_latest_snapshot(files, stream.StreamStore(os.path.join(scratch_dir, "store")), available_now=True)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) <= 2 * len(ENVELOPES)
