@@ -11,6 +11,19 @@ from fxlake.schemas import HISTORY_COLUMNS
 OK = "ok"
 
 
+def pair_medians(quotes: DataFrame) -> DataFrame:
+    """The exact lower median of each pair's rates.
+
+    Equal rates are counted first and the counts summed along the rates in sorted order, which can
+    spill to disk; an exact percentile would keep all rates of a pair in memory.
+    """
+    pair = Window.partitionBy("base", "currency")
+    rates = quotes.groupBy("base", "currency", "rate").agg(F.count(F.lit(1)).alias("n"))
+    counted = rates.withColumns({"up_to": F.sum("n").over(pair.orderBy("rate")), "quotes": F.sum("n").over(pair)})
+    upper = counted.where(F.col("up_to") * 2 >= F.col("quotes"))
+    return upper.groupBy("base", "currency").agg(F.min("rate").alias("median"))
+
+
 def clean_history(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> DataFrame:
     """Every distinct quote once, with how many copies it had and whether it can be used.
 
@@ -25,8 +38,7 @@ def clean_history(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> Dat
         .when(rate.isNull() | F.isnan(rate) | (rate <= 0) | (rate == float("inf")), "bad_rate")
     )
     quotes = quotes.withColumn("fault", fault)
-    lower_middle = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rate)")
-    medians = quotes.where(F.col("fault").isNull()).groupBy("base", "currency").agg(lower_middle.alias("median"))
+    medians = pair_medians(quotes.where(F.col("fault").isNull()))
     outlier = (rate > F.col("median") * scale_factor) | (rate < F.col("median") / scale_factor)
     status = F.coalesce("fault", F.when(outlier, "outlier"), F.lit(OK))
     return quotes.join(medians, ["base", "currency"], "left").select(*HISTORY_COLUMNS, "copies", status.alias("status"))

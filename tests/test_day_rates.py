@@ -69,6 +69,16 @@ def test_clean_history_is_a_history_table(spark, small_tables, scratch_dir):
     assert spark_rows(history_scan(spark, path)) == spark_rows(sound.select(*schemas.HISTORY_COLUMNS))
 
 
+def test_medians_keep_no_pair_in_memory(spark):
+    rates = {"EUR": [4.0, 1.0, 1.0, 3.0], "JPY": [9.0, 5.0, 7.0]}
+    quotes = spark.createDataFrame([("USD", c, r) for c, of in rates.items() for r in of], "base string, currency string, rate double")
+    medians = cleaning.pair_medians(quotes)
+    assert sorted((r.currency, r["median"]) for r in medians.collect()) == [("EUR", 1.0), ("JPY", 7.0)]
+    # Percentiles and collected lists are aggregated as objects, which can't spill.
+    cleaned = cleaning.clean_history(spark.createDataFrame([], schemas.HISTORY))
+    assert "ObjectHashAggregate" not in cleaned._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_amounts_are_converted_at_the_newest_quote(spark):
     """Made-up invoices and quotes."""
     t = dt.datetime(2025, 3, 1, 9)
