@@ -17,6 +17,7 @@ from fxlake import schemas
 from fxlake.operators import features as feat
 from fxlake.operators import regression as reg
 from fxlake.operators import views
+from fxlake.session import ensure_checkpoint_dir, scratch_path
 from fxlake.sources import fs
 from fxlake.sources.store import HistoryStore
 from fxlake.sources.tables import history_scan, table_path, tolerant_scan
@@ -92,8 +93,17 @@ def fit_rate_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.fit_pooled(lag_features(spark, tables_dir))
 
 
+def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows, computed once and stored under the session's shared folder for the steps that each read them."""
+    ensure_checkpoint_dir(spark)
+    path = scratch_path(spark, "features")
+    features = lag_features(spark, tables_dir).select("base", "currency", "rate", "ingestion_time", "rate_lag1", "rate_lag2")
+    features.write.parquet(path)
+    return spark.read.schema(features.schema).parquet(path)
+
+
 def _held_out_predictions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    features = lag_features(spark, tables_dir)
+    features = stored_features(spark, tables_dir)
     return features, reg.predict_holdout(features, reg.fit_pooled(features))
 
 

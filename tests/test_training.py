@@ -115,3 +115,9 @@ def test_random_split_option(spark, small_tables, scratch_dir):
     assert rmse is not None and rmse > 0
     with pytest.raises(ValueError):
         tr.run_training(spark, tr.history(spark, small_tables), store, split="other")
+
+
+@pytest.mark.parametrize("query", [tr.training_predictions, tr.holdout_rmse, tr.holdout_error_by_currency])
+def test_features_are_computed_once(spark, small_tables, query):
+    read = query(spark, small_tables).inputFiles()
+    assert read and not any("quote_history" in name for name in read)
