@@ -8,8 +8,9 @@ their time. Each bucket computes positions and previous values locally; a small
 table with a row per bucket, windowed per key, carries the running count and the
 last values into the next bucket.
 
-Copies of a row are counted first and written out again at the end, so a large
-group of copies never meets in one task. Buckets depend on values alone: nothing
+Rows are shuffled once, by bucket. In crowded buckets copies of a row are counted
+first and written out again at the end, so a large group of copies never meets in
+one task. Buckets depend on values alone: nothing
 has to be stored between the steps, and a stage that runs again gives the same rows.
 """
 
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 HOUR_SECONDS = 3600
 # Beyond every hour that a time can have: the buckets of rows without a time.
 _NO_HOUR = 1 << 40
+# Buckets of more rows have their copies merged before they are dealt out.
+CROWDED_ROWS = 1_000_000
 
 
 def hour_bucket(time: str, nulls_first: bool = True) -> Column:
@@ -37,6 +40,15 @@ def _newest(parts: Sequence[Column], n: int) -> Column:
     return F.slice(F.concat(*[F.coalesce(p, none) for p in parts]), 1, n)
 
 
+def _counted(rows: DataFrame, place: Sequence[str], crowded: int) -> DataFrame:
+    """Rows with a number of copies, ``_ord_n``: copies are merged in crowded buckets, other rows stay as they are."""
+    sizes = rows.groupBy(*place).agg(F.count(F.lit(1)).alias("_ord_size"))
+    full = F.broadcast(sizes.where(F.col("_ord_size") > crowded).select(*place))
+    single = rows.join(full, list(place), "left_anti").withColumn("_ord_n", F.lit(1).cast("long"))
+    merged = rows.join(full, list(place), "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_ord_n"))
+    return single.unionByName(merged)
+
+
 def ordered_positions(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -45,59 +57,68 @@ def ordered_positions(
     position: str = "pos",
     value: str | None = None,
     lags: Sequence[str] = (),
+    crowded: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Add a 1-based ``position`` within each ``partition_by`` group in
     ``order_by`` order, and optionally the previous values of ``value``.
 
     ``bucket`` is a bigint that never falls along the order and is never null.
+    ``order_by`` and ``value`` use columns that are not in ``partition_by``.
     ``lags`` names the output columns: ``lags[0]`` is the value one position
     earlier, ``lags[1]`` two positions earlier, and so on; they are null where
     the series has no such row. Results are exact; rows that are equal in all
-    columns are interchangeable.
+    columns are interchangeable. Copies are merged in buckets of more than ``crowded`` rows.
     """
     n = len(lags)
     if n and value is None:
         raise ValueError("lags need a value column")
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias("_ord_n"))
-    counted = counted.withColumn("_ord_value", F.col(value) if value else F.lit(None).cast("int")).withColumn("_ord_bucket", bucket)
-    # Null-free keys, so that joins can use plain equality and keep the windows' partitioning.
-    keys = []
-    for i, name in enumerate(partition_by):
-        key = F.when(F.col(name).isNull(), "").otherwise(F.concat(F.lit("="), F.col(name).cast("string")))
-        counted = counted.withColumn(f"_ord_key{i}", key)
-        keys.append(f"_ord_key{i}")
-
-    place = [*keys, "_ord_bucket"]
-    local = Window.partitionBy(*place).orderBy(*order_by)
-    before = local.rowsBetween(Window.unboundedPreceding, -1)
-    started = counted.withColumn("_ord_start", F.coalesce(F.sum("_ord_n").over(before), F.lit(0)))
-    if n:
-        own = F.array_repeat("_ord_value", F.least("_ord_n", F.lit(n)))
-        started = started.withColumn("_ord_own", own)
-        previous = [F.lag("_ord_own", i).over(local) for i in range(1, n + 1)]
-        started = started.withColumn("_ord_before", _newest(previous, n))
+    # A struct is never null, so joins can use plain equality and keep the windows' partitioning.
+    keys = {"_ord_key": F.struct(*partition_by)} if partition_by else {}
+    place = ["_ord_bucket", *keys]
+    others = [c for c in df.columns if c not in partition_by]
+    rows = df.select(bucket.alias("_ord_bucket"), *[key.alias(name) for name, key in keys.items()], *others)
 
-    sums = [F.sum("_ord_n").alias("_ord_size")]
-    if n:
-        last = F.slice(F.concat("_ord_own", "_ord_before"), 1, n)
-        sums += [F.max_by(last, "_ord_start").alias("_ord_last"), F.first("_ord_value").alias("_ord_value")]
+    local = Window.partitionBy(*place).orderBy(*order_by)
+    up_to = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {"_ord_end": F.sum("_ord_n").over(up_to), "_ord_last": F.lead(F.lit(1)).over(local).isNull()}
+    for i in range(1, n + 1):
+        added |= {f"_ord_n{i}": F.lag("_ord_n", i).over(local), f"_ord_value{i}": F.lag(value, i).over(local)}
+    # The shuffled rows are read twice, here and for the buckets' last values.
+    started = _counted(rows, place, crowded).withColumns(added).withColumn("_ord_start", F.col("_ord_end") - F.col("_ord_n"))
+
+    def earlier(i: int) -> Column:
+        """The value i positions before a row's first copy, if its bucket has it."""
+        found, copies = F.when(F.lit(False), F.col(value)), F.lit(0)
+        for j in range(1, i + 1):
+            copies = copies + F.col(f"_ord_n{j}")
+            found = found.when(copies >= i, F.col(f"_ord_value{j}"))
+        return found
+
+    last = started.where("_ord_last")
     along = Window.partitionBy(*keys).orderBy("_ord_bucket")
-    carry = started.groupBy(*place).agg(*sums).withColumn("_ord_offset", F.sum("_ord_size").over(along) - F.col("_ord_size"))
-    carried = ["_ord_offset"]
+    carry = {"_ord_offset": F.sum("_ord_end").over(along) - F.col("_ord_end")}
     if n:
+        values = [F.col(value)]
+        for i in range(2, n + 1):
+            before = F.when(F.col("_ord_n") >= i, F.col(value))
+            for copies in range(1, i):
+                before = before.when(F.col("_ord_n") == copies, earlier(i - copies))
+            values.append(before)
+        newest = F.slice(F.array(*values), F.lit(1), F.least(F.lit(n), F.col("_ord_end")).cast("int"))
+        last = last.select(*place, "_ord_end", F.col(value).alias("_ord_value"), newest.alias("_ord_newest"))
         # A bucket has a row at least, so the last values lie in as many buckets.
-        carry = carry.withColumn("_ord_carried", _newest([F.lag("_ord_last", i).over(along) for i in range(1, n + 1)], n))
-        carried.append("_ord_carried")
-    joined = started.join(carry.select(*place, *carried), place)
+        carry["_ord_carried"] = _newest([F.lag("_ord_newest", i).over(along) for i in range(1, n + 1)], n)
+    joined = started.join(last.withColumns(carry).select(*place, *carry), place)
 
     # Write copies out again: a copy's previous values are first the copies before it.
     copy = F.col("_ord_copy")
-    out = joined.withColumn("_ord_copy", F.explode(F.sequence(F.lit(1), "_ord_n")))
-    added = [(F.col("_ord_offset") + F.col("_ord_start") + copy).cast("long").alias(position)]
-    if n:
-        earlier = F.concat("_ord_before", "_ord_carried")
-        added += [
-            F.when(copy > i, F.col("_ord_value")).otherwise(F.try_element_at(earlier, F.lit(i + 1) - copy)).alias(name)
-            for i, name in enumerate(lags, start=1)
-        ]
-    return out.select(*df.columns, *added)
+    out = joined.withColumn("_ord_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_ord_n")))
+    columns = [F.col(f"_ord_key.{c}").alias(c) if c in partition_by else F.col(c) for c in df.columns]
+    columns.append((F.col("_ord_offset") + F.col("_ord_start") + copy).alias(position))
+    for i, name in enumerate(lags, start=1):
+        lag = F.when(copy > i, F.col(value))
+        for before in range(i, 0, -1):
+            carried = F.try_element_at("_ord_carried", (F.lit(before) - F.col("_ord_start")).cast("int"))
+            lag = lag.when(copy == i + 1 - before, F.when(F.col("_ord_start") >= before, earlier(before)).otherwise(carried))
+        columns.append(lag.alias(name))
+    return out.select(*columns)

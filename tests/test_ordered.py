@@ -71,6 +71,33 @@ def test_one_bucket_and_many_buckets_agree(spark):
     assert sorted(map(_key, a.collect())) == sorted(map(_key, b.collect()))
 
 
+def test_crowded_buckets_agree(spark):
+    df = spark.createDataFrame(_rows(5, 300), "k string, t int, v double")
+    lags = ["l1", "l2", "l3"]
+    some, none = (ordered_positions(df, _order(), _bucket(2), ["k"], "pos", value="v", lags=lags, crowded=n) for n in (40, 10**6))
+    assert sorted(map(_key, some.collect())) == sorted(map(_key, none.collect()))
+
+
+def _shuffled_rows(plan):
+    """Rows that all shuffles of a finished query wrote; one that is read again counts once."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_rows(plan.plan())
+    if kind == "ReusedExchangeExec":
+        return 0
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_rows_are_shuffled_once(spark):
+    df = spark.range(2000).selectExpr("'A' k", "cast(id as int) t", "cast(id as double) v")
+    got = ordered_positions(df, _order(), _bucket(1000), ["k"], "pos", value="v", lags=["l1", "l2"])
+    assert len(got.collect()) == 2000
+    assert 2000 <= _shuffled_rows(got._jdf.queryExecution().executedPlan()) < 2100
+
+
 def test_random_series_match_plain_window(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
