@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.operators.quality import SCALE_FACTOR
+from fxlake.operators.quality import SCALE_FACTOR, distinct_quotes
 from fxlake.schemas import HISTORY_COLUMNS
 
 OK = "ok"
@@ -31,7 +31,7 @@ def clean_history(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> Dat
     negative), ``outlier`` (``scale_factor`` times above or below the median of its pair's usable quotes), else ``ok``.
     """
     rate = F.col("rate")
-    quotes = history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    quotes = distinct_quotes(history)
     fault = (
         F.when(F.col("base").isNull(), "no_base")
         .when(F.col("ingestion_time").isNull(), "no_time")

@@ -59,6 +59,16 @@ def newest_per_pair(history: DataFrame) -> DataFrame:
     return newest.select("q.*").withColumn("age_seconds", age)
 
 
+def distinct_quotes(history: DataFrame, copies: str = "copies") -> DataFrame:
+    """Every distinct quote once, with how many copies it has.
+
+    Quotes are dealt out before they are counted. Counting where they are read would keep nearly
+    all quotes of a part of a file in memory, since few are copies.
+    """
+    dealt = history.select(*HISTORY_COLUMNS).repartition("currency", "ingestion_time")
+    return dealt.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias(copies))
+
+
 def quote_quality(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> DataFrame:
     """Per currency: rows, and how many have a null, NaN or zero rate, a rate
     ``scale_factor`` times off the currency's median, no time, or are exact
@@ -71,8 +81,7 @@ def quote_quality(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> Dat
     positive = F.when(_usable(rate) & (rate > 0), rate)
     levels = history.groupBy("currency").agg(F.percentile_approx(positive, 0.5, MEDIAN_ACCURACY).alias("_median"))
     copies = (
-        history.groupBy(*HISTORY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        distinct_quotes(history, "_n")
         .groupBy("currency")
         .agg(F.sum(F.col("_n") - 1).alias("copies"))
     )

@@ -44,6 +44,17 @@ def test_quality_counts(spark):
     assert math.isclose(got.median_rate, 0.9)
 
 
+def test_quotes_are_dealt_out_before_they_are_counted(spark):
+    quote = ("USD", "EUR", 0.9, "d", T)
+    got = quality.distinct_quotes(spark.createDataFrame([quote, quote, ("USD", "EUR", 0.9, None, None)], schemas.HISTORY))
+    assert sorted(r.copies for r in got.collect()) == [1, 2]
+    steps = got._jdf.queryExecution().sparkPlan().toString(), got._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in steps[0]
+    # In the final plan no aggregate is below the only exchange.
+    assert steps[1].count("Exchange hashpartitioning") >= 1
+    assert "HashAggregate" not in steps[1].split("== Initial Plan ==")[0].split("Exchange hashpartitioning")[-1]
+
+
 def test_quality_on_tables(spark, data_root):
     report = plans.quote_quality(spark, f"{data_root}/odd")
     total = sum(r.rows for r in report.collect())
