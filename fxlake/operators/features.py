@@ -69,6 +69,9 @@ def split_bucket() -> Column:
 
 
 def with_split(features: DataFrame) -> DataFrame:
+    """Feature rows with their split; rows that were stored with it keep it."""
+    if "held_out" in features.columns:
+        return features
     return features.withColumn("bucket", split_bucket()).withColumn("held_out", F.col("bucket") >= HELD_OUT_FROM)
 
 

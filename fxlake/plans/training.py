@@ -94,10 +94,10 @@ def fit_rate_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature rows, computed once and stored under the session's shared folder for the steps that each read them."""
+    """Feature rows and their split, computed once and stored under the session's shared folder for the steps that each read them."""
     ensure_checkpoint_dir(spark)
     path = scratch_path(spark, "features")
-    features = lag_features(spark, tables_dir).select("base", "currency", "rate", "ingestion_time", "rate_lag1", "rate_lag2")
+    features = feat.with_split(lag_features(spark, tables_dir)).select("currency", "rate", "ingestion_time", "rate_lag1", "rate_lag2", "held_out")
     features.write.parquet(path)
     return spark.read.schema(features.schema).parquet(path)
 

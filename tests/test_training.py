@@ -117,6 +117,13 @@ def test_random_split_option(spark, small_tables, scratch_dir):
         tr.run_training(spark, tr.history(spark, small_tables), store, split="other")
 
 
+def test_split_is_stored_with_the_features(spark, small_tables):
+    stored = tr.stored_features(spark, small_tables)
+    held = feat.holdout_split(tr.lag_features(spark, small_tables)).where("held_out").count()
+    assert stored.where("held_out").count() == held
+    assert "md5" not in feat.with_split(stored)._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("query", [tr.training_predictions, tr.holdout_rmse, tr.holdout_error_by_currency])
 def test_features_are_computed_once(spark, small_tables, query):
     read = query(spark, small_tables).inputFiles()
