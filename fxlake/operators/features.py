@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.operators.ordered import hour_bucket, ordered_positions
+from fxlake.operators.ordered import hour_bucket, instant, ordered_positions
 from fxlake.schemas import HISTORY_COLUMNS
 
 # Fewer feature rows than this, over all currencies together, and the model is not trained.
@@ -49,6 +49,7 @@ def lag_features(history: DataFrame, series: str = "currency") -> DataFrame:
         position="row_num",
         value="rate",
         lags=["rate_lag1", "rate_lag2"],
+        within=instant("ingestion_time"),
     )
     usable = _usable(F.col("rate")) & _usable(F.col("rate_lag1")) & _usable(F.col("rate_lag2"))
     return numbered.where(usable).select(

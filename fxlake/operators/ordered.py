@@ -8,9 +8,10 @@ their time. Each bucket computes positions and previous values locally; a small
 table with a row per bucket, windowed per key, carries the running count and the
 last values into the next bucket.
 
-Rows are shuffled once, by bucket. In crowded buckets copies of a row are counted
-first and written out again at the end, so a large group of copies never meets in
-one task. Buckets depend on values alone: nothing
+Rows are shuffled once, by bucket. Given a finer place within buckets they are sorted once
+too: a bucket's last values are then looked for among its latest rows only. In crowded
+buckets copies of a row are counted first and written out again at the end, so a large
+group of copies never meets in one task. Buckets depend on values alone: nothing
 has to be stored between the steps, and a stage that runs again gives the same rows.
 """
 
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 HOUR_SECONDS = 3600
 # Beyond every hour that a time can have: the buckets of rows without a time.
 _NO_HOUR = 1 << 40
+# Before every place within a bucket.
+_FIRST = -(1 << 63)
 # Buckets of more rows have their copies merged before they are dealt out.
 CROWDED_ROWS = 1_000_000
 
@@ -34,6 +37,11 @@ def hour_bucket(time: str, nulls_first: bool = True) -> Column:
     return F.coalesce(hour, F.lit(-_NO_HOUR if nulls_first else _NO_HOUR))
 
 
+def instant(time: str) -> Column:
+    """A time in microseconds, as the place of a row within its hour. Rows without a time have hours of their own."""
+    return F.coalesce(F.unix_micros(F.col(time)), F.lit(0))
+
+
 def _newest(parts: Sequence[Column], n: int) -> Column:
     """The first n of several arrays one after another; null ones are empty."""
     none = F.slice(F.array(F.col("_ord_value")), 1, 0)
@@ -49,6 +57,19 @@ def _counted(rows: DataFrame, place: Sequence[str], crowded: int) -> DataFrame:
     return single.unionByName(merged)
 
 
+def _late(rows: DataFrame, counted: DataFrame, place: Sequence[str], within: Column, value: str, n: int) -> DataFrame:
+    """The latest rows of each bucket, among them its last n, with the bucket's size.
+
+    Rows are told apart into n groups by a hash. At or after the least of the groups' furthest
+    places there are n rows at least; a bucket without rows in some group keeps them all.
+    """
+    group = F.pmod(F.xxhash64(within, F.col(value)), F.lit(n))
+    furthest = [F.coalesce(F.max(F.when(group == i, within)), F.lit(_FIRST)) for i in range(n)]
+    ends = rows.groupBy(*place).agg(F.count(F.lit(1)).alias("_ord_size"), F.array_min(F.array(*furthest)).alias("_ord_from"))
+    # Hashing the few ends spares a sort of all rows.
+    return counted.join(ends.hint("shuffle_hash"), list(place)).where(within >= F.col("_ord_from"))
+
+
 def ordered_positions(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -58,12 +79,15 @@ def ordered_positions(
     value: str | None = None,
     lags: Sequence[str] = (),
     crowded: int = CROWDED_ROWS,
+    within: Column | None = None,
 ) -> DataFrame:
     """Add a 1-based ``position`` within each ``partition_by`` group in
     ``order_by`` order, and optionally the previous values of ``value``.
 
     ``bucket`` is a bigint that never falls along the order and is never null.
-    ``order_by`` and ``value`` use columns that are not in ``partition_by``.
+    ``within`` is a finer bigint that never falls along the order inside a bucket and is never
+    null; with it, a bucket's last values are found without sorting all its rows again.
+    ``order_by``, ``within`` and ``value`` use columns that are not in ``partition_by``.
     ``lags`` names the output columns: ``lags[0]`` is the value one position
     earlier, ``lags[1]`` two positions earlier, and so on; they are null where
     the series has no such row. Results are exact; rows that are equal in all
@@ -80,11 +104,12 @@ def ordered_positions(
 
     local = Window.partitionBy(*place).orderBy(*order_by)
     up_to = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = {"_ord_end": F.sum("_ord_n").over(up_to), "_ord_last": F.lead(F.lit(1)).over(local).isNull()}
+    before = {}
     for i in range(1, n + 1):
-        added |= {f"_ord_n{i}": F.lag("_ord_n", i).over(local), f"_ord_value{i}": F.lag(value, i).over(local)}
+        before |= {f"_ord_n{i}": F.lag("_ord_n", i).over(local), f"_ord_value{i}": F.lag(value, i).over(local)}
     # The shuffled rows are read twice, here and for the buckets' last values.
-    started = _counted(rows, place, crowded).withColumns(added).withColumn("_ord_start", F.col("_ord_end") - F.col("_ord_n"))
+    counted = _counted(rows, place, crowded)
+    started = counted.withColumns({"_ord_end": F.sum("_ord_n").over(up_to), **before}).withColumn("_ord_start", F.col("_ord_end") - F.col("_ord_n"))
 
     def earlier(i: int) -> Column:
         """The value i positions before a row's first copy, if its bucket has it."""
@@ -94,18 +119,20 @@ def ordered_positions(
             found = found.when(copies >= i, F.col(f"_ord_value{j}"))
         return found
 
-    last = started.where("_ord_last")
+    last = rows.groupBy(*place).agg(F.count(F.lit(1)).alias("_ord_size"))
     along = Window.partitionBy(*keys).orderBy("_ord_bucket")
-    carry = {"_ord_offset": F.sum("_ord_end").over(along) - F.col("_ord_end")}
+    carry = {"_ord_offset": F.sum("_ord_size").over(along) - F.col("_ord_size")}
     if n:
+        late = counted.withColumn("_ord_size", F.sum("_ord_n").over(up_to)) if within is None else _late(rows, counted, place, within, value, n)
+        last = late.withColumns({"_ord_last": F.lead(F.lit(1)).over(local).isNull(), **before}).where("_ord_last")
         values = [F.col(value)]
         for i in range(2, n + 1):
-            before = F.when(F.col("_ord_n") >= i, F.col(value))
+            found = F.when(F.col("_ord_n") >= i, F.col(value))
             for copies in range(1, i):
-                before = before.when(F.col("_ord_n") == copies, earlier(i - copies))
-            values.append(before)
-        newest = F.slice(F.array(*values), F.lit(1), F.least(F.lit(n), F.col("_ord_end")).cast("int"))
-        last = last.select(*place, "_ord_end", F.col(value).alias("_ord_value"), newest.alias("_ord_newest"))
+                found = found.when(F.col("_ord_n") == copies, earlier(i - copies))
+            values.append(found)
+        newest = F.slice(F.array(*values), F.lit(1), F.least(F.lit(n), F.col("_ord_size")).cast("int"))
+        last = last.select(*place, "_ord_size", F.col(value).alias("_ord_value"), newest.alias("_ord_newest"))
         # A bucket has a row at least, so the last values lie in as many buckets.
         carry["_ord_carried"] = _newest([F.lag("_ord_newest", i).over(along) for i in range(1, n + 1)], n)
     joined = started.join(last.withColumns(carry).select(*place, *carry), place)
@@ -117,8 +144,8 @@ def ordered_positions(
     columns.append((F.col("_ord_offset") + F.col("_ord_start") + copy).alias(position))
     for i, name in enumerate(lags, start=1):
         lag = F.when(copy > i, F.col(value))
-        for before in range(i, 0, -1):
-            carried = F.try_element_at("_ord_carried", (F.lit(before) - F.col("_ord_start")).cast("int"))
-            lag = lag.when(copy == i + 1 - before, F.when(F.col("_ord_start") >= before, earlier(before)).otherwise(carried))
+        for back in range(i, 0, -1):
+            carried = F.try_element_at("_ord_carried", (F.lit(back) - F.col("_ord_start")).cast("int"))
+            lag = lag.when(copy == i + 1 - back, F.when(F.col("_ord_start") >= back, earlier(back)).otherwise(carried))
         columns.append(lag.alias(name))
     return out.select(*columns)

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fxlake.operators.features import lag_features
 from fxlake.operators.ordered import ordered_positions
 
 
@@ -78,6 +79,18 @@ def test_crowded_buckets_agree(spark):
     assert sorted(map(_key, some.collect())) == sorted(map(_key, none.collect()))
 
 
+def test_places_within_buckets_change_nothing(spark):
+    df = spark.createDataFrame(_rows(11, 300), "k string, t int, v double")
+    within = F.coalesce(F.col("t").cast("long"), F.lit(0))
+    lags = ["l1", "l2", "l3"]
+    w = Window.partitionBy("k").orderBy(*_order())
+    want = df.select("*", F.row_number().over(w).alias("pos"), *[F.lag("v", i).over(w).alias(f"l{i}") for i in (1, 2, 3)])
+    want = sorted(map(_key, want.collect()))
+    for width, crowded in ((4, 10**6), (4, 40), (1000, 10**6)):
+        got = ordered_positions(df, _order(), _bucket(width), ["k"], "pos", value="v", lags=lags, crowded=crowded, within=within)
+        assert sorted(map(_key, got.collect())) == want
+
+
 def _shuffled_rows(plan):
     """Rows that all shuffles of a finished query wrote; one that is read again counts once."""
     kind = plan.getClass().getSimpleName()
@@ -98,6 +111,42 @@ def test_rows_are_shuffled_once(spark):
     assert 2000 <= _shuffled_rows(got._jdf.queryExecution().executedPlan()) < 2100
 
 
+def _inside(plan):
+    """Plans below a node of a finished query, also those of stages and reused shuffles."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return [plan.executedPlan()]
+    if kind.endswith("QueryStageExec"):
+        return [plan.plan()]
+    if kind == "ReusedExchangeExec":
+        return [plan.child()]
+    return [plan.children().apply(i) for i in range(plan.children().size())]
+
+
+def _rows_into(plan):
+    """Rows that a node got, as counted by the nearest node below that counts its own."""
+    below = _inside(plan)[0]
+    for name in ("shuffleRecordsWritten", "numOutputRows"):
+        if below.metrics().contains(name):
+            return below.metrics().apply(name).value()
+    return _rows_into(below)
+
+
+def _sorted_rows(plan):
+    own = _rows_into(plan) if plan.getClass().getSimpleName() == "SortExec" else 0
+    return own + sum(map(_sorted_rows, _inside(plan)))
+
+
+def test_quotes_are_sorted_once(spark):
+    quotes = spark.range(2000).selectExpr(
+        "'USD' base", "if(id % 2 = 0, 'EUR', 'JPY') currency", "cast(id as double) rate", "'2025-01-01' event_date",
+        "timestamp_seconds(1735700400 + id * 3) ingestion_time",
+    )
+    got = lag_features(quotes)
+    assert len(got.collect()) == 1996
+    assert 2000 <= _sorted_rows(got._jdf.queryExecution().executedPlan()) < 2200
+
+
 def test_random_series_match_plain_window(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
