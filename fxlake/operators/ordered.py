@@ -11,7 +11,7 @@ last values into the next bucket.
 Rows are shuffled once, by bucket. Given a finer place within buckets they are sorted once
 too: a bucket's last values are then looked for among its latest rows only. In crowded
 buckets copies of a row are counted first and written out again at the end, so a large
-group of copies never meets in one task. Buckets depend on values alone: nothing
+group of copies never meets in one task; other buckets skip these steps. Buckets depend on values alone: nothing
 has to be stored between the steps, and a stage that runs again gives the same rows.
 """
 
@@ -48,16 +48,15 @@ def _newest(parts: Sequence[Column], n: int) -> Column:
     return F.slice(F.concat(*[F.coalesce(p, none) for p in parts]), 1, n)
 
 
-def _counted(rows: DataFrame, place: Sequence[str], crowded: int) -> DataFrame:
-    """Rows with a number of copies, ``_ord_n``: copies are merged in crowded buckets, other rows stay as they are."""
+def _parts(rows: DataFrame, place: Sequence[str], crowded: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of ordinary buckets as they are; those of crowded ones with copies merged into one row and a number, ``_ord_n``."""
     sizes = rows.groupBy(*place).agg(F.count(F.lit(1)).alias("_ord_size"))
     full = F.broadcast(sizes.where(F.col("_ord_size") > crowded).select(*place))
-    single = rows.join(full, list(place), "left_anti").withColumn("_ord_n", F.lit(1).cast("long"))
     merged = rows.join(full, list(place), "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_ord_n"))
-    return single.unionByName(merged)
+    return rows.join(full, list(place), "left_anti"), merged
 
 
-def _late(rows: DataFrame, counted: DataFrame, place: Sequence[str], within: Column, value: str, n: int) -> DataFrame:
+def _late(rows: DataFrame, part: DataFrame, place: Sequence[str], within: Column, value: str, n: int) -> DataFrame:
     """The latest rows of each bucket, among them its last n, with the bucket's size.
 
     Rows are told apart into n groups by a hash. At or after the least of the groups' furthest
@@ -67,7 +66,7 @@ def _late(rows: DataFrame, counted: DataFrame, place: Sequence[str], within: Col
     furthest = [F.coalesce(F.max(F.when(group == i, within)), F.lit(_FIRST)) for i in range(n)]
     ends = rows.groupBy(*place).agg(F.count(F.lit(1)).alias("_ord_size"), F.array_min(F.array(*furthest)).alias("_ord_from"))
     # Hashing the few ends spares a sort of all rows.
-    return counted.join(ends.hint("shuffle_hash"), list(place)).where(within >= F.col("_ord_from"))
+    return part.join(ends.hint("shuffle_hash"), list(place)).where(within >= F.col("_ord_from"))
 
 
 def ordered_positions(
@@ -104,48 +103,64 @@ def ordered_positions(
 
     local = Window.partitionBy(*place).orderBy(*order_by)
     up_to = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = {}
-    for i in range(1, n + 1):
-        before |= {f"_ord_n{i}": F.lag("_ord_n", i).over(local), f"_ord_value{i}": F.lag(value, i).over(local)}
+    steps = range(1, n + 1)
     # The shuffled rows are read twice, here and for the buckets' last values.
-    counted = _counted(rows, place, crowded)
-    started = counted.withColumns({"_ord_end": F.sum("_ord_n").over(up_to), **before}).withColumn("_ord_start", F.col("_ord_end") - F.col("_ord_n"))
+    single, merged = _parts(rows, place, crowded)
+    values = {f"_ord_value{i}": F.lag(value, i).over(local) for i in steps}
+    copies = {f"_ord_n{i}": F.lag("_ord_n", i).over(local) for i in steps}
 
     def earlier(i: int) -> Column:
-        """The value i positions before a row's first copy, if its bucket has it."""
-        found, copies = F.when(F.lit(False), F.col(value)), F.lit(0)
+        """The value i positions before a merged row's first copy, if its bucket has it."""
+        found, passed = F.when(F.lit(False), F.col(value)), F.lit(0)
         for j in range(1, i + 1):
-            copies = copies + F.col(f"_ord_n{j}")
-            found = found.when(copies >= i, F.col(f"_ord_value{j}"))
+            passed = passed + F.col(f"_ord_n{j}")
+            found = found.when(passed >= i, F.col(f"_ord_value{j}"))
         return found
 
     last = rows.groupBy(*place).agg(F.count(F.lit(1)).alias("_ord_size"))
     along = Window.partitionBy(*keys).orderBy("_ord_bucket")
     carry = {"_ord_offset": F.sum("_ord_size").over(along) - F.col("_ord_size")}
     if n:
-        late = counted.withColumn("_ord_size", F.sum("_ord_n").over(up_to)) if within is None else _late(rows, counted, place, within, value, n)
-        last = late.withColumns({"_ord_last": F.lead(F.lit(1)).over(local).isNull(), **before}).where("_ord_last")
-        values = [F.col(value)]
+
+        def ends(part: DataFrame, size: Column, before: dict[str, Column], newest: Sequence[Column]) -> DataFrame:
+            """The last row of each bucket, with the bucket's size and its last n values."""
+            late = part.withColumn("_ord_size", size) if within is None else _late(rows, part, place, within, value, n)
+            late = late.withColumns({"_ord_last": F.lead(F.lit(1)).over(local).isNull(), **before}).where("_ord_last")
+            size = F.col("_ord_size").cast("long")
+            newest = F.slice(F.array(*newest), F.lit(1), F.least(F.lit(n), size).cast("int"))
+            return late.select(*place, size.alias("_ord_size"), F.col(value).alias("_ord_value"), newest.alias("_ord_newest"))
+
+        newest = [F.col(value)]
         for i in range(2, n + 1):
             found = F.when(F.col("_ord_n") >= i, F.col(value))
-            for copies in range(1, i):
-                found = found.when(F.col("_ord_n") == copies, earlier(i - copies))
-            values.append(found)
-        newest = F.slice(F.array(*values), F.lit(1), F.least(F.lit(n), F.col("_ord_size")).cast("int"))
-        last = last.select(*place, "_ord_size", F.col(value).alias("_ord_value"), newest.alias("_ord_newest"))
+            for some in range(1, i):
+                found = found.when(F.col("_ord_n") == some, earlier(i - some))
+            newest.append(found)
+        last = ends(single, F.row_number().over(local), values, [F.col(value), *[F.col(f"_ord_value{i}") for i in range(1, n)]])
+        last = last.union(ends(merged, F.sum("_ord_n").over(up_to), values | copies, newest))
         # A bucket has a row at least, so the last values lie in as many buckets.
-        carry["_ord_carried"] = _newest([F.lag("_ord_newest", i).over(along) for i in range(1, n + 1)], n)
-    joined = started.join(last.withColumns(carry).select(*place, *carry), place)
-
-    # Write copies out again: a copy's previous values are first the copies before it.
-    copy = F.col("_ord_copy")
-    out = joined.withColumn("_ord_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_ord_n")))
-    columns = [F.col(f"_ord_key.{c}").alias(c) if c in partition_by else F.col(c) for c in df.columns]
-    columns.append((F.col("_ord_offset") + F.col("_ord_start") + copy).alias(position))
-    for i, name in enumerate(lags, start=1):
+        carry["_ord_carried"] = _newest([F.lag("_ord_newest", i).over(along) for i in steps], n)
+    carried = last.withColumns(carry).select(*place, *carry)
+
+    def placed(part: DataFrame, at: Column, previous: Sequence[Column]) -> DataFrame:
+        columns = [F.col(f"_ord_key.{c}").alias(c) if c in partition_by else F.col(c) for c in df.columns]
+        return part.select(*columns, (F.col("_ord_offset") + at).alias(position), *[lag.alias(name) for lag, name in zip(previous, lags, strict=True)])
+
+    def from_before(back: int) -> Column:
+        """The value so many positions before a row (or its first copy), from the buckets before."""
+        return F.try_element_at("_ord_carried", (F.lit(back) - F.col("_ord_start")).cast("int"))
+
+    start = F.col("_ord_start")
+    one = single.withColumns({"_ord_start": F.row_number().over(local) - 1, **values}).join(carried, place)
+    one = placed(one, start + 1, [F.when(start >= i, F.col(f"_ord_value{i}")).otherwise(from_before(i)) for i in steps])
+
+    # Write merged copies out again: a copy's previous values are first the copies before it.
+    many = merged.withColumns({"_ord_start": F.sum("_ord_n").over(up_to) - F.col("_ord_n"), **values, **copies}).join(carried, place)
+    copy, previous = F.col("_ord_copy"), []
+    for i in steps:
         lag = F.when(copy > i, F.col(value))
         for back in range(i, 0, -1):
-            carried = F.try_element_at("_ord_carried", (F.lit(back) - F.col("_ord_start")).cast("int"))
-            lag = lag.when(copy == i + 1 - back, F.when(F.col("_ord_start") >= back, earlier(back)).otherwise(carried))
-        columns.append(lag.alias(name))
-    return out.select(*columns)
+            lag = lag.when(copy == i + 1 - back, F.when(start >= back, earlier(back)).otherwise(from_before(back)))
+        previous.append(lag)
+    many = many.withColumn("_ord_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_ord_n")))
+    return one.union(placed(many, start + copy, previous))

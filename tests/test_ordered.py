@@ -147,6 +147,18 @@ def test_quotes_are_sorted_once(spark):
     assert 2000 <= _sorted_rows(got._jdf.queryExecution().executedPlan()) < 2200
 
 
+def _kinds(plan):
+    return {plan.getClass().getSimpleName()}.union(*map(_kinds, _inside(plan)))
+
+
+def test_only_crowded_buckets_write_copies_out(spark):
+    df = spark.range(2000).selectExpr("'A' k", "cast(id / 4 as int) t", "1.0D v")
+    for crowded, written_out in ((10**6, False), (40, True)):
+        got = ordered_positions(df, _order(), _bucket(100), ["k"], "pos", value="v", lags=["l1", "l2"], crowded=crowded)
+        assert sorted(r.pos for r in got.collect()) == list(range(1, 2001))
+        assert ("GenerateExec" in _kinds(got._jdf.queryExecution().executedPlan())) == written_out
+
+
 def test_random_series_match_plain_window(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
