@@ -98,7 +98,9 @@ def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     path = scratch_path(spark, "features")
     features = feat.with_split(lag_features(spark, tables_dir)).select("currency", "rate", "ingestion_time", "rate_lag1", "rate_lag2", "held_out")
-    features.write.parquet(path)
+    # Rates and times hardly repeat: looking each up in a dictionary takes longer than writing it.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in ("rate", "ingestion_time", "rate_lag1", "rate_lag2")}
+    features.write.options(**plain).parquet(path)
     return spark.read.schema(features.schema).parquet(path)
 
 
