clean_history_job: join medians without dealing quotes out by pair

Symptom: Cleaning history spills to disk, and a pair quoted very often puts most quotes into one task.
Evidence: All quotes were shuffled and sorted by pair only to join one median per pair. 45.7 million quotes, local[8], 3 GB: 2342 MB spilled to disk (29.3 GB in memory), 2224 MB shuffled, 976 task seconds.
Fix: Send the medians to the quotes instead; there is one for each pair of currencies.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1877 -> 1419 s, shuffle 6.70 -> 2.51 GB, spill 0.84 -> 0.00 GB, read 1.40 -> 0.94 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 940 -> 445 MB; at 6 GB of input CPU 8947 -> 5316 s, shuffle 40.16 -> 15.00 GB, spill 8.10 -> 0.00 GB, read 8.40 -> 5.60 GB, longest task 178 -> 22 s, peak JVM execution memory of a task 1582 -> 487 MB; with hot keys, at 1 GB of input CPU 2050 -> 1294 s, shuffle 7.28 -> 2.69 GB, spill 0.76 -> 0.00 GB, read 1.46 -> 0.97 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 1150 -> 445 MB.

@@ -38,7 +38,8 @@ def clean_history(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> Dat
         .when(rate.isNull() | F.isnan(rate) | (rate <= 0) | (rate == float("inf")), "bad_rate")
     )
     quotes = quotes.withColumn("fault", fault)
-    medians = pair_medians(quotes.where(F.col("fault").isNull()))
+    # Pairs are few, however many quotes they have.
+    medians = F.broadcast(pair_medians(quotes.where(F.col("fault").isNull())))
     outlier = (rate > F.col("median") * scale_factor) | (rate < F.col("median") / scale_factor)
     status = F.coalesce("fault", F.when(outlier, "outlier"), F.lit(OK))
     return quotes.join(medians, ["base", "currency"], "left").select(*HISTORY_COLUMNS, "copies", status.alias("status"))

@@ -79,6 +79,16 @@ def test_medians_keep_no_pair_in_memory(spark):
     assert "ObjectHashAggregate" not in cleaned._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_quotes_stay_in_place_when_medians_join_them(spark, small_tables):
+    """However large the table, its quotes are not dealt out by pair: one pair can have most of them."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plans.clean_history(spark, small_tables)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_amounts_are_converted_at_the_newest_quote(spark):
     """Made-up invoices and quotes."""
     t = dt.datetime(2025, 3, 1, 9)
