clean_history_job: count copies of quotes in sorted order

Symptom: Cleaning history still spills while it counts copies of quotes.
Evidence: Few quotes are copies, so counting by hash held nearly every quote of a task, twice. 45.7 million quotes, local[8], 3 GB: 25.4 GB of memory spilled (1932 MB on disk), at most 599 MB held in a task, 705 task seconds.
Fix: Sort the quotes of a task and count copies side by side. Counting by hash stays the default of distinct_quotes, since it holds less where one quote has very many copies.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1877 -> 1419 s, shuffle 6.70 -> 2.51 GB, spill 0.84 -> 0.00 GB, read 1.40 -> 0.94 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 940 -> 445 MB; at 6 GB of input CPU 8947 -> 5316 s, shuffle 40.16 -> 15.00 GB, spill 8.10 -> 0.00 GB, read 8.40 -> 5.60 GB, longest task 178 -> 22 s, peak JVM execution memory of a task 1582 -> 487 MB; with hot keys, at 1 GB of input CPU 2050 -> 1294 s, shuffle 7.28 -> 2.69 GB, spill 0.76 -> 0.00 GB, read 1.46 -> 0.97 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 1150 -> 445 MB.

@@ -31,7 +31,7 @@ def clean_history(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> Dat
     negative), ``outlier`` (``scale_factor`` times above or below the median of its pair's usable quotes), else ``ok``.
     """
     rate = F.col("rate")
-    quotes = distinct_quotes(history)
+    quotes = distinct_quotes(history, in_order=True)
     fault = (
         F.when(F.col("base").isNull(), "no_base")
         .when(F.col("ingestion_time").isNull(), "no_time")

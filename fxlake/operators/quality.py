@@ -6,7 +6,7 @@ currency holding a large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.schemas import HISTORY_COLUMNS
@@ -59,14 +59,20 @@ def newest_per_pair(history: DataFrame) -> DataFrame:
     return newest.select("q.*").withColumn("age_seconds", age)
 
 
-def distinct_quotes(history: DataFrame, copies: str = "copies") -> DataFrame:
+def distinct_quotes(history: DataFrame, copies: str = "copies", in_order: bool = False) -> DataFrame:
     """Every distinct quote once, with how many copies it has.
 
     Quotes are dealt out before they are counted. Counting where they are read would keep nearly
-    all quotes of a part of a file in memory, since few are copies.
+    all quotes of a part of a file in memory, since few are copies. ``in_order`` sorts quotes to count copies side by
+    side, instead of by hash: that holds much less where few quotes are copies, and more where one has very many.
     """
     dealt = history.select(*HISTORY_COLUMNS).repartition("currency", "ingestion_time")
-    return dealt.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias(copies))
+    if not in_order:
+        return dealt.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias(copies))
+    same = Window.partitionBy("ingestion_time", "currency", "rate", "base", "event_date").orderBy("event_date")
+    so_far = F.count(F.lit(1)).over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = dealt.withColumns({copies: so_far, "_last": F.lead(F.lit(1)).over(same).isNull()}).where("_last")
+    return counted.drop("_last").withColumn("rate", F.col("rate") + 0.0)  # -0.0 becomes 0.0, as in a group
 
 
 def quote_quality(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> DataFrame:

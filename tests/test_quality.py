@@ -59,3 +59,22 @@ def test_quality_on_tables(spark, data_root):
     report = plans.quote_quality(spark, f"{data_root}/odd")
     total = sum(r.rows for r in report.collect())
     assert total == spark.read.parquet(f"{data_root}/odd/quote_history.parquet").count()
+
+
+def test_copies_are_counted_in_sorted_order(spark):
+    """Null equals null, NaN equals NaN and -0.0 equals 0.0; other columns tell quotes apart."""
+    t = dt.datetime(2025, 3, 1, 9)
+    rows = [(None, "EUR", None, None, None)] * 3 + [("USD", "EUR", float("nan"), "2025-03-01", t)] * 2
+    rows += [("USD", "EUR", 0.0, None, t), ("USD", "EUR", -0.0, None, t), ("USD", "EUR", 0.5, None, t), ("USD", "EUR", 0.5, "2025-03-01", t), ("GBP", "EUR", 0.5, None, t)]
+    quotes = spark.createDataFrame(rows, schemas.HISTORY)
+    found = lambda got: sorted((str(r.base), str(r.rate), str(r.event_date), r.copies) for r in got.collect())
+    got = quality.distinct_quotes(quotes, in_order=True)
+    assert found(got) == found(quality.distinct_quotes(quotes)) == [
+        ("GBP", "0.5", "None", 1),
+        ("None", "None", "None", 3),
+        ("USD", "0.0", "None", 2),
+        ("USD", "0.5", "2025-03-01", 1),
+        ("USD", "0.5", "None", 1),
+        ("USD", "nan", "2025-03-01", 2),
+    ]
+    assert "HashAggregate" not in got._jdf.queryExecution().sparkPlan().toString()
