clean_history_job: read and shuffle quotes once

Symptom: Cleaning history shuffles every quote twice, once for the medians and once for the result.
Evidence: Leaving out unusable quotes before the medians gave them a scan and a shuffle of their own. 45.7 million quotes: 1725 MB shuffled.
Fix: Count usable quotes by a condition instead, so that both sides read the same shuffled quotes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1877 -> 1419 s, shuffle 6.70 -> 2.51 GB, spill 0.84 -> 0.00 GB, read 1.40 -> 0.94 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 940 -> 445 MB; at 6 GB of input CPU 8947 -> 5316 s, shuffle 40.16 -> 15.00 GB, spill 8.10 -> 0.00 GB, read 8.40 -> 5.60 GB, longest task 178 -> 22 s, peak JVM execution memory of a task 1582 -> 487 MB; with hot keys, at 1 GB of input CPU 2050 -> 1294 s, shuffle 7.28 -> 2.69 GB, spill 0.76 -> 0.00 GB, read 1.46 -> 0.97 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 1150 -> 445 MB.

@@ -11,14 +11,14 @@ from fxlake.schemas import HISTORY_COLUMNS
 OK = "ok"
 
 
-def pair_medians(quotes: DataFrame) -> DataFrame:
-    """The exact lower median of each pair's rates.
+def pair_medians(quotes: DataFrame, usable: str = "true") -> DataFrame:
+    """The exact lower median of each pair's usable rates; ``usable`` is a condition on quotes.
 
     Equal rates are counted first and the counts summed along the rates in sorted order, which can
     spill to disk; an exact percentile would keep all rates of a pair in memory.
     """
     pair = Window.partitionBy("base", "currency")
-    rates = quotes.groupBy("base", "currency", "rate").agg(F.count(F.lit(1)).alias("n"))
+    rates = quotes.groupBy("base", "currency", "rate").agg(F.count_if(F.expr(usable)).alias("n")).where("n > 0")
     counted = rates.withColumns({"up_to": F.sum("n").over(pair.orderBy("rate")), "quotes": F.sum("n").over(pair)})
     upper = counted.where(F.col("up_to") * 2 >= F.col("quotes"))
     return upper.groupBy("base", "currency").agg(F.min("rate").alias("median"))
@@ -38,11 +38,13 @@ def clean_history(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> Dat
         .when(rate.isNull() | F.isnan(rate) | (rate <= 0) | (rate == float("inf")), "bad_rate")
     )
     quotes = quotes.withColumn("fault", fault)
-    # Pairs are few, however many quotes they have.
-    medians = F.broadcast(pair_medians(quotes.where(F.col("fault").isNull())))
+    # Pairs are few, however many quotes they have. Joined by a struct, which is never null, and counted
+    # without a filter, the medians can read the same shuffled quotes as the result.
+    pair = F.struct("base", "currency").alias("pair")
+    medians = F.broadcast(pair_medians(quotes, "fault is null").select(pair, "median"))
     outlier = (rate > F.col("median") * scale_factor) | (rate < F.col("median") / scale_factor)
     status = F.coalesce("fault", F.when(outlier, "outlier"), F.lit(OK))
-    return quotes.join(medians, ["base", "currency"], "left").select(*HISTORY_COLUMNS, "copies", status.alias("status"))
+    return quotes.select("*", pair).join(medians, "pair", "left").select(*HISTORY_COLUMNS, "copies", status.alias("status"))
 
 
 def convert_amounts(invoices: DataFrame, quotes: DataFrame) -> DataFrame:

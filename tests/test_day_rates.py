@@ -89,6 +89,31 @@ def test_quotes_stay_in_place_when_medians_join_them(spark, small_tables):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_cleaning_shuffles_quotes_once(spark, small_tables):
+    cleaned = plans.clean_history(spark, small_tables)
+    assert cleaned.collect()
+    final = cleaned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+def test_pairs_without_a_usable_quote_have_no_median(spark):
+    t = dt.datetime(2025, 3, 1, 9)
+    rows = [("USD", "EUR", 0.9, None, t), ("USD", "EUR", 500.0, None, t), ("USD", "EUR", 0.8, None, t), ("USD", "EUR", 0.001, None, None)]
+    rows += [("USD", "JPY", r, None, t) for r in (None, float("nan"), -1.0, 0.0, -0.0)] + [(None, "JPY", 150.0, None, t)] * 2
+    got = cleaning.clean_history(spark.createDataFrame(rows, schemas.HISTORY)).collect()
+    assert sorted((r.currency, str(r.rate), r.copies, r.status) for r in got) == [
+        ("EUR", "0.001", 1, "no_time"),
+        ("EUR", "0.8", 1, "ok"),
+        ("EUR", "0.9", 1, "ok"),
+        ("EUR", "500.0", 1, "outlier"),
+        ("JPY", "-1.0", 1, "bad_rate"),
+        ("JPY", "0.0", 2, "bad_rate"),
+        ("JPY", "150.0", 2, "no_base"),
+        ("JPY", "None", 1, "bad_rate"),
+        ("JPY", "nan", 1, "bad_rate"),
+    ]
+
+
 def test_amounts_are_converted_at_the_newest_quote(spark):
     """Made-up invoices and quotes."""
     t = dt.datetime(2025, 3, 1, 9)
