cross_rates: store day rates once for the joins that read them

Symptom: Cross rates read the whole history several times and spill to disk.
Evidence: The joins worked out day rates anew, with three scans of history and two aggregations of quotes. 45.7 million quotes, local[8], 3 GB: 8.6 GB of memory spilled (112 MB on disk), 27 MB shuffled, 519 task seconds.
Fix: Store the day rates once under the checkpoint folder. There is one for each pair and day, however many quotes there are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 880 -> 344 s, shuffle 0.22 -> 0.20 GB, spill 0.46 -> 0.00 GB, read 1.87 -> 0.93 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 67 -> 101 MB; at 6 GB of input CPU 3700 -> 946 s, shuffle 1.31 -> 0.94 GB, spill 2.81 -> 0.00 GB, read 11.15 -> 5.58 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 67 -> 118 MB; with hot keys, at 1 GB of input CPU 954 -> 367 s, shuffle 0.22 -> 0.20 GB, spill 0.47 -> 0.00 GB, read 1.88 -> 0.95 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fxlake.operators.comparison import DAYS_COMPARED, day_rates, exchange_timing
 from fxlake.operators.features import MIN_FEATURE_ROWS
 from fxlake.operators.regression import moment_aggs, solve
+from fxlake.session import ensure_checkpoint_dir
 
 PAIR = ["base", "currency"]
 # One in so many of a pair's days, the newest ones, tests its forecasts.
@@ -103,8 +104,12 @@ def cross_rates(history: DataFrame) -> DataFrame:
 
     ``direct_rate`` is the rate that was quoted for the pair itself, if any. A day has
     one rate for each currency code, so the pairs of a day are few.
+
+    Day rates are stored at once, under the session's checkpoint folder: the joins read them several
+    times, and they are far fewer than the quotes.
     """
-    rates = day_rates(history)
+    ensure_checkpoint_dir(history.sparkSession)
+    rates = day_rates(history).checkpoint()
     dollar = rates.where((F.col("base") == DOLLAR) & (F.col("currency") != DOLLAR)).select("day", "currency", "day_rate")
     own = dollar.select("day").distinct().select("day", F.lit(DOLLAR).alias("currency"), F.lit(1.0).alias("day_rate"))
     known = dollar.unionByName(own)

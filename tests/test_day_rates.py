@@ -114,6 +114,12 @@ def test_pairs_without_a_usable_quote_have_no_median(spark):
     ]
 
 
+def test_cross_rates_read_quotes_once(spark, small_tables):
+    crossed = plans.cross_rates(spark, small_tables)
+    assert "FileScan" not in crossed._jdf.queryExecution().sparkPlan().toString()  # day rates are stored by now
+    assert plans.cross_rates(spark, small_tables).count() == crossed.count() > 0
+
+
 def test_amounts_are_converted_at_the_newest_quote(spark):
     """Made-up invoices and quotes."""
     t = dt.datetime(2025, 3, 1, 9)
