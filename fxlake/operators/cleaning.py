@@ -5,23 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.operators.quality import SCALE_FACTOR, distinct_quotes
+from fxlake.operators.quality import SCALE_FACTOR, distinct_quotes, lower_medians
 from fxlake.schemas import HISTORY_COLUMNS
 
 OK = "ok"
 
 
 def pair_medians(quotes: DataFrame, usable: str = "true") -> DataFrame:
-    """The exact lower median of each pair's usable rates; ``usable`` is a condition on quotes.
-
-    Equal rates are counted first and the counts summed along the rates in sorted order, which can
-    spill to disk; an exact percentile would keep all rates of a pair in memory.
-    """
-    pair = Window.partitionBy("base", "currency")
-    rates = quotes.groupBy("base", "currency", "rate").agg(F.count_if(F.expr(usable)).alias("n")).where("n > 0")
-    counted = rates.withColumns({"up_to": F.sum("n").over(pair.orderBy("rate")), "quotes": F.sum("n").over(pair)})
-    upper = counted.where(F.col("up_to") * 2 >= F.col("quotes"))
-    return upper.groupBy("base", "currency").agg(F.min("rate").alias("median"))
+    """The exact lower median of each pair's usable rates (see ``lower_medians``)."""
+    return lower_medians(quotes, ["base", "currency"], usable)
 
 
 def clean_history(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> DataFrame:

cross_rates: count equal rates before taking the median of a day

Symptom: Cross rates still spill to disk where day rates are worked out.
Evidence: With over 128 groups in a task, the exact percentile sorts all quotes of its part of a file. 45.7 million quotes, local[8], 3 GB: 4.8 GB of memory spilled (62 MB on disk), 13 MB shuffled.
Fix: Count the equal rates of a pair's day first and sum the counts in sorted order, as the medians of pairs already do. Exchange timing, forecasts and the exchange rule use the same day rates; their figures were not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 880 -> 344 s, shuffle 0.22 -> 0.20 GB, spill 0.46 -> 0.00 GB, read 1.87 -> 0.93 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 67 -> 101 MB; at 6 GB of input CPU 3700 -> 946 s, shuffle 1.31 -> 0.94 GB, spill 2.81 -> 0.00 GB, read 11.15 -> 5.58 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 67 -> 118 MB; with hot keys, at 1 GB of input CPU 954 -> 367 s, shuffle 0.22 -> 0.20 GB, spill 0.47 -> 0.00 GB, read 1.88 -> 0.95 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxlake.operators.quality import lower_medians
+
 DAYS_COMPARED = 30
 DAILY_SOURCE, LIVE_SOURCE = "frankfurter", "twelvedata"
 
@@ -22,8 +24,8 @@ def _comparable(quotes: DataFrame) -> DataFrame:
 
 def day_rates(history: DataFrame) -> DataFrame:
     """The median rate of each base, currency and UTC day, the lower middle one of an even number."""
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rate)")
-    return _comparable(history).groupBy("base", "currency", _utc_day().alias("day")).agg(median.alias("day_rate"))
+    medians = lower_medians(_comparable(history).withColumn("day", _utc_day()), ["base", "currency", "day"])
+    return medians.withColumnRenamed("median", "day_rate")
 
 
 def exchange_timing(history: DataFrame, days: int = DAYS_COMPARED) -> DataFrame:

@@ -6,6 +6,8 @@ currency holding a large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +77,19 @@ def distinct_quotes(history: DataFrame, copies: str = "copies", in_order: bool =
     return counted.drop("_last").withColumn("rate", F.col("rate") + 0.0)  # -0.0 becomes 0.0, as in a group
 
 
+def lower_medians(quotes: DataFrame, by: Sequence[str], usable: str = "true") -> DataFrame:
+    """The exact median of the usable rates of each group, the lower middle one of an even number.
+
+    ``usable`` is a condition on quotes. Equal rates are counted first and the counts summed along the rates in
+    sorted order, which can spill to disk; an exact percentile would keep all rates of a group in memory.
+    """
+    group = Window.partitionBy(*by)
+    rates = quotes.groupBy(*by, "rate").agg(F.count_if(F.expr(usable)).alias("n")).where("n > 0")
+    counted = rates.withColumns({"up_to": F.sum("n").over(group.orderBy("rate")), "quotes": F.sum("n").over(group)})
+    upper = counted.where(F.col("up_to") * 2 >= F.col("quotes"))
+    return upper.groupBy(*by).agg(F.min("rate").alias("median"))
+
+
 def quote_quality(history: DataFrame, scale_factor: float = SCALE_FACTOR) -> DataFrame:
     """Per currency: rows, and how many have a null, NaN or zero rate, a rate
     ``scale_factor`` times off the currency's median, no time, or are exact

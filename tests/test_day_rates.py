@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fxlake import schemas
-from fxlake.operators import cleaning, views
+from fxlake.operators import cleaning, comparison, views
 from fxlake.plans import dashboard, ingest, monitoring, training
 from fxlake.plans import day_rates as plans
 from fxlake.sources.store import HistoryStore
@@ -114,6 +114,15 @@ def test_pairs_without_a_usable_quote_have_no_median(spark):
     ]
 
 
+def test_day_rates_keep_no_day_in_memory(spark):
+    t = dt.datetime(2025, 3, 1, 9)
+    rates = {"EUR": [4.0, 1.0, 1.0, 3.0], "JPY": [9.0, 5.0, 7.0, None, float("nan"), -1.0]}
+    quotes = spark.createDataFrame([("USD", c, r, None, t) for c, of in rates.items() for r in of], schemas.HISTORY)
+    days = comparison.day_rates(quotes)
+    assert sorted((r.currency, r.day, r.day_rate) for r in days.collect()) == [("EUR", t.date(), 1.0), ("JPY", t.date(), 7.0)]
+    assert "ObjectHashAggregate" not in days._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_cross_rates_read_quotes_once(spark, small_tables):
     crossed = plans.cross_rates(spark, small_tables)
     assert "FileScan" not in crossed._jdf.queryExecution().sparkPlan().toString()  # day rates are stored by now
